@@ -343,10 +343,11 @@ def check_snapshot_prefix(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def schema_violations(schema: T.StructType, contract: T.StructType = HISTORY_SCHEMA) -> int:
     """Contract columns missing, out of place or of another type, plus extra columns.
 
-    Nullability is not part of the contract: Parquet reads every column as nullable.
+    Nullability (of columns and of array elements) is not part of the contract:
+    Parquet reads every column back as nullable.
     """
-    actual = [(f.name, f.dataType) for f in schema.fields]
-    expected = [(f.name, f.dataType) for f in contract.fields]
+    actual = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    expected = [(f.name, f.dataType.simpleString()) for f in contract.fields]
     bad = sum(1 for i, (name, dtype) in enumerate(expected)
               if i >= len(actual) or actual[i][0] != name or actual[i][1] != dtype)
     names = {n for n, _ in expected}
