@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.functions.columns import count_if, sha256_of, utc_date
-from chronofold.operators.versions import latest_versions
+from chronofold.operators.versions import latest_versions, version_rank_columns
 from chronofold.spec import (
     FINGERPRINT_COLUMNS,
     HISTORY_COLUMNS,
@@ -135,8 +135,7 @@ def dq_complete_has_value(history: DataFrame) -> DataFrame:
 def _current_subsidiary_and_first_seen(history: DataFrame) -> DataFrame:
     """Per purchase: the current version's subsidiary and the first day seen, in one
     aggregation (``max_by`` over the version order instead of a window and a join)."""
-    rest = [c for c in HISTORY_COLUMNS if c not in ("purchase_id", "version_number", "inserted_at", "version_id")]
-    rank = F.struct(*[F.col(c) for c in ["version_number", "inserted_at", "version_id", *rest]])
+    rank = F.struct(*[F.col(c) for c in version_rank_columns(("subsidiary",))])
     return history.groupBy("purchase_id").agg(
         F.max_by("subsidiary", rank).alias("subsidiary"),
         F.min("transaction_date").alias("first_seen"),
@@ -228,8 +227,7 @@ def quality_gate(history: DataFrame, day: DateLike, limits: GateThresholds = Gat
     by purchase (grain, gaps, row rules, subsidiary SLA) and once by day (volume
     and restatement rate). Warnings are reported but never fail the gate.
     """
-    rest = [c for c in HISTORY_COLUMNS if c not in ("purchase_id", "version_number", "inserted_at", "version_id")]
-    rank = F.struct(*[F.col(c) for c in ["version_number", "inserted_at", "version_id", *rest]])
+    rank = F.struct(*[F.col(c) for c in version_rank_columns(("subsidiary",))])
     row_rules = {
         "dq_causality": _causality_violation(history),
         "dq_amount_valid": _amount_invalid(),
@@ -275,13 +273,14 @@ def quality_gate(history: DataFrame, day: DateLike, limits: GateThresholds = Gat
                      F.col(n).cast("bigint").alias("violations"), F.lit(order[n]).alias("_ord"))
             for n in names])).alias("c")).select("c.*")
 
+    # Every blocking check lives in ``totals``, so the verdict is computed there too
+    # and the history is not aggregated a second time for it.
+    failed = sum(F.when(F.col(n) > 0, F.lit(1)).otherwise(F.lit(0)) for n in BLOCKING_CHECKS)
+    totals = totals.withColumn("gate", failed.cast("bigint"))
+    severity["gate"] = BLOCKING
     stacked = stack(totals, [n for n in order if n in totals.columns]).unionByName(
         stack(days, ["dq_volume_spike", "dq_restatement_rate"]))
-    failed_blocking = count_if((F.col("severity") == F.lit(BLOCKING)) & (F.col("violations") > 0))
-    gate = stacked.agg(F.lit("gate").alias("check"), F.lit(BLOCKING).alias("severity"),
-                       failed_blocking.alias("violations"), F.lit(order["gate"]).alias("_ord"))
-    return (stacked.unionByName(gate).withColumn("ok", F.col("violations") == F.lit(0))
-            .orderBy("_ord").drop("_ord"))
+    return stacked.withColumn("ok", F.col("violations") == F.lit(0)).orderBy("_ord").drop("_ord")
 
 
 def assert_gate_passes(gate: DataFrame) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronofold.functions.columns import top_one
-from chronofold.operators.versions import latest_version_order, latest_versions
+from chronofold.operators.versions import latest_version_order, latest_versions, version_rank_columns
 from chronofold.spec import HISTORY_COLUMNS
 
 DateLike = dt.date | str
@@ -25,15 +25,20 @@ def _d(x: DateLike) -> Column:
     return F.lit(x).cast("date")
 
 
-def current_snapshot(history: DataFrame) -> DataFrame:
-    """The current view: the highest version of every purchase, all 29 columns."""
-    return latest_versions(history)
+DAILY_COLUMNS = ("gmv_date", "subsidiary", "gmv_amount")
+AUDIT_COLUMNS = ("gmv_amount", "gmv_date", "subsidiary", "change_reason")
 
 
-def snapshot_as_of(history: DataFrame, as_of: DateLike) -> DataFrame:
+def current_snapshot(history: DataFrame, columns=HISTORY_COLUMNS) -> DataFrame:
+    """The current view: the highest version of every purchase (all 29 columns
+    unless fewer are asked for)."""
+    return latest_versions(history, columns)
+
+
+def snapshot_as_of(history: DataFrame, as_of: DateLike, columns=HISTORY_COLUMNS) -> DataFrame:
     """The history as known at the end of ``as_of``: top version among rows dated
     on or before it. The date cut is a partition filter on a day-partitioned table."""
-    return latest_versions(history.where(F.col("transaction_date") <= _d(as_of)))
+    return latest_versions(history.where(F.col("transaction_date") <= _d(as_of)), columns)
 
 
 def gmv_daily(snapshot: DataFrame) -> DataFrame:
@@ -50,12 +55,12 @@ def gmv_daily(snapshot: DataFrame) -> DataFrame:
 
 def gmv_daily_by_subsidiary(history: DataFrame) -> DataFrame:
     """Current daily GMV by subsidiary."""
-    return gmv_daily(current_snapshot(history))
+    return gmv_daily(current_snapshot(history, DAILY_COLUMNS))
 
 
 def gmv_daily_as_of(history: DataFrame, as_of: DateLike) -> DataFrame:
     """Daily GMV by subsidiary as it was known at the end of ``as_of``."""
-    return gmv_daily(snapshot_as_of(history, as_of))
+    return gmv_daily(snapshot_as_of(history, as_of, DAILY_COLUMNS))
 
 
 def gmv_total(history: DataFrame, empty_as_zero: bool = False) -> DataFrame:
@@ -63,7 +68,7 @@ def gmv_total(history: DataFrame, empty_as_zero: bool = False) -> DataFrame:
     total = F.sum("gmv_amount")
     if empty_as_zero:
         total = F.coalesce(total, F.lit(0).cast("decimal(28,2)"))
-    return current_snapshot(history).agg(total.alias("gmv"))
+    return current_snapshot(history, ("gmv_amount",)).agg(total.alias("gmv"))
 
 
 def gmv_period_as_of(history: DataFrame, cutoffs: Sequence[DateLike], start: DateLike,
@@ -75,9 +80,10 @@ def gmv_period_as_of(history: DataFrame, cutoffs: Sequence[DateLike], start: Dat
     ``(as_of, purchase)``, and only then is the period applied.
     """
     tags = F.array(*[_d(c) for c in cutoffs])
-    tagged = history.select(*HISTORY_COLUMNS).withColumn(
+    wanted = ["purchase_id", *version_rank_columns(DAILY_COLUMNS)]
+    tagged = history.select(*wanted, "transaction_date").withColumn(
         "as_of", F.explode(F.filter(tags, lambda a: a >= F.col("transaction_date"))))
-    top = top_one(tagged, ["as_of", "purchase_id"], latest_version_order())
+    top = top_one(tagged, ["as_of", "purchase_id"], latest_version_order(DAILY_COLUMNS))
     return (top.where(F.col("gmv_date").isNotNull())
             .groupBy("as_of", F.col("gmv_date").alias("date"), "subsidiary")
             .agg(F.sum("gmv_amount").alias("gmv"), F.count(F.lit(1)).alias("purchases"))
@@ -93,10 +99,7 @@ def restatement_audit(history: DataFrame, before: DateLike) -> DataFrame:
     order, once unrestricted and once restricted to rows known by ``before``), so
     the history is scanned and shuffled once and no join is needed.
     """
-    order_cols = ["version_number", "inserted_at", "version_id",
-                  *[c for c in HISTORY_COLUMNS
-                    if c not in ("purchase_id", "version_number", "inserted_at", "version_id")]]
-    rank = F.struct(*[F.col(c) for c in order_cols])
+    rank = F.struct(*[F.col(c) for c in version_rank_columns(AUDIT_COLUMNS)])
     side = F.struct("gmv_amount", "gmv_date", "subsidiary", "change_reason")
     known = F.col("transaction_date") <= _d(before)
     per_purchase = history.groupBy("purchase_id").agg(
@@ -132,7 +135,8 @@ def history_listing(history: DataFrame) -> DataFrame:
 
 def current_listing(history: DataFrame) -> DataFrame:
     """One row per purchase: its current GMV and the reason it earns none."""
-    return current_snapshot(history).select(
+    listed = ("version_number", "subsidiary", "gmv_date", "gmv_amount", "purchase_status", "gmv_ineligibility_reason")
+    return current_snapshot(history, listed).select(
         "purchase_id", F.col("version_number").alias("v"), "subsidiary", "gmv_date", "gmv_amount",
         F.col("purchase_status").alias("status"), F.col("gmv_ineligibility_reason").alias("why_not"),
     ).orderBy("purchase_id")
