@@ -95,13 +95,13 @@ class DayLoad:
 
 # --------------------------------------------------------------------------- landing
 
-def land_change_feeds(spark: SparkSession, feeds: Feeds, root: str, day_buckets: int = 1) -> DataFrame:
+def land_change_feeds(spark: SparkSession, feeds: Feeds, root: str) -> DataFrame:
     """Land the three feeds with their declared schemas, partitioned by ingestion
     day, and report the rows landed per ``(feed, day)`` from the written data."""
     parts = []
     for df, spec in feeds.by_spec():
         path = f"{root.rstrip('/')}/{spec.name}"
-        land_change_feed(df, spec, path, day_buckets)
+        land_change_feed(df, spec, path)
         parts.append(read_landed_feed(spark, spec, path)
                      .groupBy(F.lit(spec.name).alias("feed"), F.col(spec.day).alias("day"))
                      .agg(F.count(F.lit(1)).alias("rows")))
@@ -227,17 +227,17 @@ def mark_loaded(spark: SparkSession, wh: Warehouse, day: DateLike) -> None:
 
 # --------------------------------------------------------------------------- backfill and replay
 
-def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse, item_key: str = "purchase_id",
-                     day_buckets: int = 4) -> tuple[DataFrame, int]:
+def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse,
+                     item_key: str = "purchase_id") -> tuple[DataFrame, int]:
     """Build the whole history from the feeds in one plan and write it partitioned
     by ingestion day; returns the stored rows and the count written."""
     rows = backfill_versions(feeds.purchases, feeds.items, feeds.extras, item_key)
-    n, _ = write_history_days(spark, rows, wh.history, day_buckets=day_buckets)
+    n, _ = write_history_days(spark, rows, wh.history)
     return read_history(spark, wh.history), n
 
 
 def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: DateLike,
-                    history: DataFrame | None = None, day_buckets: int = 4) -> tuple[DataFrame, int]:
+                    history: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Recompute ``start`` and every later day from the feeds.
 
     Each purchase continues from its last stored version before ``start``; later
@@ -250,7 +250,7 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
     stored = history if history is not None else read_history(spark, wh.history)
     rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s)
     staged = _stage(spark, rows, wh, f"replay-{s.isoformat()}")
-    n, _ = write_history_days(spark, staged, wh.history, clear_from=s, day_buckets=day_buckets)
+    n, _ = write_history_days(spark, staged, wh.history, clear_from=s)
     discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], s)
     return read_history(spark, wh.history).where(F.col("transaction_date") >= F.lit(s)), n
 

@@ -113,16 +113,15 @@ def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return cast.withColumn(spec.day, F.coalesce(F.col(spec.day), utc_date(cast, spec.ts)))
 
 
-def land_change_feed(df: DataFrame, spec: FeedSpec, path: str, day_buckets: int = 1) -> None:
+def land_change_feed(df: DataFrame, spec: FeedSpec, path: str) -> None:
     """Write a feed partitioned by ingestion day; rewriting a day replaces only it.
 
-    Rows are hash-spread over ``day_buckets`` writers per day, so a large day is
-    written by many tasks and a small one does not become many tiny files.
+    The rows are rebalanced on the day: adaptive execution splits a large day over
+    several writers and packs small days together, so files stay near the
+    advisory partition size whatever the volume.
     """
-    rows = conform_feed(df, spec)
-    spread = rows.repartition(F.col(spec.day), F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]),
-                                                      F.lit(day_buckets)))
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = conform_feed(df, spec).hint("rebalance", spec.day)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(spec.day).parquet(path))
 
 
@@ -133,26 +132,29 @@ def read_landed_feed(spark: SparkSession, spec: FeedSpec, path: str) -> DataFram
 
 # --------------------------------------------------------------------------- history writes
 
-def _ordered_for_write(df: DataFrame, day_buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("purchase_id"), F.lit(day_buckets))
-    return (df.repartition(F.col("transaction_date"), bucket)
+def _ordered_for_write(df: DataFrame) -> DataFrame:
+    """Rebalance on the day (large days split, small days packed by adaptive
+    execution) and sort by purchase and version within each file."""
+    return (df.hint("rebalance", "transaction_date")
             .sortWithinPartitions("transaction_date", "purchase_id", "version_number"))
 
 
 def write_history_days(spark: SparkSession, df: DataFrame, path: str,
-                       clear_from: DateLike | None = None, day_buckets: int = 4) -> tuple[int, list[dt.date]]:
+                       clear_from: DateLike | None = None) -> tuple[int, list[dt.date]]:
     """Replace the history's day partitions present in ``df``; every other day is
     left untouched. With ``clear_from``, stored days on or after it that get no
     rows are emptied. Returns the rows written and their days.
 
-    Within a day, rows are spread over ``day_buckets`` files by purchase and sorted
-    by purchase and version, which keeps per-purchase reads to few row groups. The
-    count and the days are observed during the write, so ``df`` is computed once.
+    Files follow the data volume of each day and are sorted by purchase and
+    version, which keeps per-purchase reads to few row groups. The count and the
+    days are observed during the write, so ``df`` is computed once.
     """
     obs = Observation("history_write")
-    observed = df.select(*HISTORY_SCHEMA.fieldNames()).observe(
+    # Observed above the exchange: adaptive execution drops an empty stage, and
+    # with it any observation placed below.
+    observed = _ordered_for_write(df.select(*HISTORY_SCHEMA.fieldNames())).observe(
         obs, F.count(F.lit(1)).alias("rows"), F.collect_set("transaction_date").alias("days"))
-    (_ordered_for_write(observed, day_buckets)
+    (observed
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("transaction_date").parquet(path))
     metrics = obs.get
@@ -169,7 +171,7 @@ def write_history_day(spark: SparkSession, df: DataFrame, path: str, day: DateLi
     return the number of rows written, observed during the write."""
     obs = Observation("day_write")
     body = df.select(*[c for c in HISTORY_SCHEMA.fieldNames() if c != "transaction_date"])
-    (body.observe(obs, F.count(F.lit(1)).alias("rows")).sortWithinPartitions("purchase_id")
+    (body.hint("rebalance").observe(obs, F.count(F.lit(1)).alias("rows")).sortWithinPartitions("purchase_id")
      .write.mode("overwrite").parquet(day_folder(path, day)))
     return int(obs.get.get("rows") or 0)
 
