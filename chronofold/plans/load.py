@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,17 +125,22 @@ def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: D
     future. A feed with no rows yet has an empty state.
     """
     d = as_date(day)
-    states, snaps, modes = {}, [], {}
-    for df, spec in feeds.by_spec():
+
+    def refresh(df: DataFrame, spec: FeedSpec) -> tuple[Snapshot, str]:
         newest = newest_snapshot(spark, wh.states, spec.name)
         if newest is None or d <= newest.state_date:
-            state = state_as_of(df, spec, d)
-            modes[spec.name] = "rebuild"
-        else:
-            state = fold_state(read_snapshot(spark, newest, spec), df, spec, newest.state_date, d)
-            modes[spec.name] = "fold"
-        snap = write_state_snapshot(state, spec, wh.states, d)
+            return write_state_snapshot(state_as_of(df, spec, d), spec, wh.states, d), "rebuild"
+        folded = fold_state(read_snapshot(spark, newest, spec), df, spec, newest.state_date, d)
+        return write_state_snapshot(folded, spec, wh.states, d), "fold"
+
+    # The three feeds are independent, so their snapshots are written as
+    # concurrent Spark jobs from driver threads.
+    with ThreadPoolExecutor(max_workers=len(GMV_FEEDS)) as pool:
+        done = list(pool.map(lambda pair: refresh(*pair), feeds.by_spec()))
+    states, snaps, modes = {}, [], {}
+    for (_, spec), (snap, mode) in zip(feeds.by_spec(), done):
         snaps.append(snap)
+        modes[spec.name] = mode
         states[spec.name] = read_snapshot(spark, snap, spec)
     return states, snaps, modes
 
@@ -177,7 +183,7 @@ def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
     stored = history if history is not None else read_history(spark, wh.history)
     # The day's folder is replaced while earlier days are read: the partition filter
     # keeps the two apart, so no staging copy is needed.
-    written = write_history_day(spark, new_versions(candidates, stored, d), wh.history, d)
+    written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d)
     return DayLoad(d, written, snaps, modes)
 
 
