@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.functions.columns import top_one
@@ -123,14 +123,20 @@ def restatement_audit(history: DataFrame, before: DateLike) -> DataFrame:
     ).orderBy("purchase_id"))
 
 
-def history_listing(history: DataFrame) -> DataFrame:
-    """Every stored version with its type, amount, flags and reasons."""
-    return history.select(
+def _limited(df: DataFrame, limit: int | None) -> DataFrame:
+    return df if limit is None else df.limit(limit)
+
+
+def history_listing(history: DataFrame, limit: int | None = None) -> DataFrame:
+    """Every stored version with its type, amount, flags and reasons, by purchase
+    and version. ``limit`` shows only the first rows of that order (a report
+    preview); by default every row is listed."""
+    return _limited(history.select(
         "purchase_id", F.col("version_number").alias("v"), F.col("transaction_date").alias("ingested_on"),
         "version_type", "subsidiary", "gmv_date", "gmv_amount",
         F.col("is_gmv_eligible").alias("eligible"), F.col("purchase_status").alias("status"),
         F.col("is_complete").alias("complete"), "change_reason",
-    ).orderBy("purchase_id", "v")
+    ).orderBy("purchase_id", "v", "ingested_on", "version_type", "gmv_amount"), limit)
 
 
 def current_listing(history: DataFrame) -> DataFrame:
@@ -142,10 +148,56 @@ def current_listing(history: DataFrame) -> DataFrame:
     ).orderBy("purchase_id")
 
 
-def daily_lineage(history: DataFrame) -> DataFrame:
-    """What each batch changed and why, by ingestion day and purchase."""
-    return history.select(
+def daily_lineage(history: DataFrame, limit: int | None = None) -> DataFrame:
+    """What each batch changed and why, by ingestion day and purchase; ``limit``
+    as in :func:`history_listing`."""
+    return _limited(history.select(
         F.col("transaction_date").alias("ingestion_day"), "batch_id", "purchase_id",
         F.col("version_number").alias("v"), "version_type", "change_reason", "gmv_date",
         "gmv_amount", "subsidiary",
-    ).orderBy("ingestion_day", "purchase_id", "v")
+    ).orderBy("ingestion_day", "purchase_id", "v", "batch_id", "version_type"), limit)
+
+
+# --------------------------------------------------------------------------- SQL access
+
+HISTORY_VIEW = "gmv_history"
+CURRENT_VIEW = "vw_purchase_gmv_current"
+
+# Daily GMV by subsidiary over the current view.
+DAILY_GMV_SQL = f"""
+SELECT gmv_date AS date, subsidiary, sum(gmv_amount) AS gmv, count(*) AS purchases
+FROM {CURRENT_VIEW}
+WHERE gmv_date IS NOT NULL
+GROUP BY gmv_date, subsidiary
+ORDER BY date, subsidiary
+"""
+
+# Daily GMV by subsidiary as known at the end of :as_of: cut on system time, pick each
+# purchase's top version, and only then filter on business time.
+DAILY_GMV_AS_OF_SQL = f"""
+SELECT gmv_date AS date, subsidiary, sum(gmv_amount) AS gmv, count(*) AS purchases
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id
+                                 ORDER BY version_number DESC, inserted_at DESC, version_id DESC,
+                                          gmv_date DESC, subsidiary DESC, gmv_amount DESC) AS rank
+    FROM {HISTORY_VIEW}
+    WHERE transaction_date <= :as_of
+)
+WHERE rank = 1 AND gmv_date IS NOT NULL
+GROUP BY gmv_date, subsidiary
+ORDER BY date, subsidiary
+"""
+
+
+def register_serving_views(spark: SparkSession, history: DataFrame, history_view: str = HISTORY_VIEW,
+                           current_view: str = CURRENT_VIEW) -> None:
+    """Expose the history and its current view (top version per purchase, all
+    29 columns, computed at read time) as temporary views for SQL users."""
+    history.createOrReplaceTempView(history_view)
+    current_snapshot(history).createOrReplaceTempView(current_view)
+
+
+def serving_query(spark: SparkSession, text: str, **params) -> DataFrame:
+    """Run SQL over the serving views with named parameters (``:name`` markers),
+    bound as typed literals rather than spliced into the text."""
+    return spark.sql(text, args=params)
