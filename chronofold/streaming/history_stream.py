@@ -64,6 +64,7 @@ class HistoryStream:
         self.keep_daily = keep_daily
         self.bronze = f"{wh.root.rstrip('/')}/bronze"
         self.daily_root = f"{wh.root.rstrip('/')}/gmv_daily"
+        self.seen = f"{wh.root.rstrip('/')}/_seen_days"
         self.checkpoint = f"{wh.root.rstrip('/')}/_stream_checkpoint"
 
     # ------------------------------------------------------------------ sources
@@ -169,11 +170,9 @@ class HistoryStream:
             return
         self._load_range(start, end, sorted(set(loaded) | set(closed)))
 
-    def _all_bronze_days(self) -> list[dt.date]:
-        feeds = self._bronze_feeds()
-        days = reduce(DataFrame.union, [f.select("transaction_date") for f in
-                                        (feeds.purchases, feeds.items, feeds.extras)]).distinct()
-        return sorted(r[0] for r in days.collect() if r[0] is not None)
+    def _all_seen_days(self) -> list[dt.date]:
+        """Every ingestion day any batch has delivered, from day markers."""
+        return marked_days(self.spark, self.seen)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -182,8 +181,10 @@ class HistoryStream:
             rows.write.mode("overwrite").parquet(f"{self.bronze}/{spec.name}/batch={batch_id}")
         batch_days = sorted(r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None)
         batch.unpersist()
+        # Marked only after the bronze write, so a crash here re-runs the batch.
+        mark_days(self.spark, self.seen, batch_days)
         if batch_days:
-            self._catch_up(batch_days, self._all_bronze_days(), close_all=False)
+            self._catch_up(batch_days, self._all_seen_days(), close_all=False)
 
     # ------------------------------------------------------------------ run
 
@@ -194,7 +195,7 @@ class HistoryStream:
                   .option("checkpointLocation", self.checkpoint).trigger(availableNow=True))
         query = writer.start()
         query.awaitTermination()
-        self._catch_up([], self._all_bronze_days(), close_all=True)
+        self._catch_up([], self._all_seen_days(), close_all=True)
 
     def history(self) -> DataFrame:
         return read_history(self.spark, self.wh.history)
