@@ -23,7 +23,6 @@ from chronofold.plans import checks as plan_checks
 from chronofold.plans import load
 from chronofold.sources.tables import (
     fresh_folder,
-    read_history,
     scan_table,
     write_history_days,
     write_state_snapshot,
@@ -372,8 +371,3 @@ def check_replay_idempotent(spark: SparkSession, folder: str, start: dt.date = B
 
 def check_rebuild_deterministic(spark: SparkSession, folder: str) -> DataFrame:
     return plan_checks.check_rebuild_deterministic(spark, _feeds(spark, folder), _scratch(spark, "rebuild-check"))
-
-
-def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
-    """A history written by these jobs, with its contract schema."""
-    return read_history(spark, path)

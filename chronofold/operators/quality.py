@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.functions.columns import count_if, sha256_of, utc_date
-from chronofold.operators.versions import latest_versions, version_rank_columns
+from chronofold.operators.versions import version_rank_columns
 from chronofold.spec import (
     FINGERPRINT_COLUMNS,
-    HISTORY_COLUMNS,
     HISTORY_SCHEMA,
     UNKNOWN_SUBSIDIARY,
     VERSION_INITIAL,
@@ -374,8 +373,3 @@ def check_contract(history: DataFrame, contract: T.StructType = HISTORY_SCHEMA)
         F.struct(F.lit("first_version_initial").alias("rule"), F.col("f").alias("violations")),
     )).alias("r")).select("r.*")
     return rules.withColumn("ok", F.coalesce(F.col("violations") == 0, F.lit(False)))
-
-
-def latest_stored(history: DataFrame) -> DataFrame:
-    """Alias of the current view for checks that need it."""
-    return latest_versions(history)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronofold.functions.columns import desc_all, top_one
-from chronofold.spec import FeedSpec
+from chronofold.spec import EXTRA_INFO_FEED, ITEM_FEED, PURCHASE_FEED, FeedSpec
 
 DateLike = dt.date | str
 
@@ -88,8 +88,8 @@ def affected_keys(purchases: DataFrame, items: DataFrame, extras: DataFrame, day
     purchase key are ignored.
     """
     parts = [
-        f.where(F.col("transaction_date") == _date(day)).select(key).where(F.col(key).isNotNull())
-        for f in (purchases, items, extras)
+        day_slice(f, spec, day).select(key).where(F.col(key).isNotNull())
+        for f, spec in ((purchases, PURCHASE_FEED), (items, ITEM_FEED), (extras, EXTRA_INFO_FEED))
     ]
     return reduce(DataFrame.union, parts).distinct()
 
@@ -101,7 +101,7 @@ def resolve_item_keys(header_state: DataFrame, items: DataFrame, day: DateLike)
     items are distinct, so the join emits one row per pointing purchase and no
     pairs; a hot item's headers are split by adaptive skew-join handling.
     """
-    changed = (items.where(F.col("transaction_date") == _date(day))
+    changed = (day_slice(items, ITEM_FEED, day)
                .select("prod_item_id").where(F.col("prod_item_id").isNotNull()).distinct())
     headers = header_state.select("prod_item_id", "purchase_id").where(F.col("prod_item_id").isNotNull())
     return headers.join(changed, "prod_item_id", "inner").select("prod_item_id", "purchase_id")

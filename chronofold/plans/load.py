@@ -32,6 +32,7 @@ from chronofold.sources.tables import (
     read_history,
     read_landed_feed,
     read_snapshot,
+    remove_own_folder,
     scan_table,
     write_history_day,
     write_history_days,
@@ -255,19 +256,25 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
     s = as_date(start)
     stored = history if history is not None else read_history(spark, wh.history)
     rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s)
-    staged = _stage(spark, rows, wh, f"replay-{s.isoformat()}")
+    staging = _staging_folder(wh, f"replay-{s.isoformat()}")
+    staged = _stage(spark, rows, staging)
     n, _ = write_history_days(spark, staged, wh.history, clear_from=s)
+    remove_own_folder(spark, staging)
     discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], s)
     return read_history(spark, wh.history).where(F.col("transaction_date") >= F.lit(s)), n
 
 
-def _stage(spark: SparkSession, rows: DataFrame, wh: Warehouse, label: str) -> DataFrame:
-    """Write rows to a staging folder and read them back.
+def _staging_folder(wh: Warehouse, label: str) -> str:
+    """A new folder, unique to this run, for rows staged before a replace."""
+    return f"{wh.root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a staging folder made by this run and read them back.
 
     Replays read the history they are about to overwrite, so the new rows are
     materialised first; this also cuts the lineage, so a lost executor does not
-    recompute the whole plan.
+    recompute the whole plan. The caller removes the folder once it is copied.
     """
-    path = f"{wh.root.rstrip('/')}/_staging/{label}-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").parquet(path)
     return scan_table(spark, path, HISTORY_SCHEMA)

@@ -40,6 +40,7 @@ from chronofold.sources.tables import (
     marked_days,
     path_exists,
     read_history,
+    remove_own_folder,
     scan_table,
     write_history_days,
 )
@@ -109,6 +110,7 @@ class HistoryStream:
         staged = f"{self.wh.root.rstrip('/')}/_staging/stream-{start}-{end}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(staged)
         write_history_days(self.spark, scan_table(self.spark, staged), self.wh.history, clear_from=start)
+        remove_own_folder(self.spark, staged)
         done = [d for d in known_days if start <= d <= end]
         if self.keep_daily:
             self._refresh_daily(start, end)
