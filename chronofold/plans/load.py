@@ -14,6 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,13 +179,18 @@ def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
     """
     d = as_date(day)
     states, snaps, modes = refresh_feed_states(spark, feeds, wh, d)
-    affected = affected_keys(feeds.purchases, feeds.items, feeds.extras, d)
-    candidates = assemble_candidates(states[PURCHASE_FEED.name], states[ITEM_FEED.name],
-                                     states[EXTRA_INFO_FEED.name], affected)
-    stored = history if history is not None else read_history(spark, wh.history)
-    # The day's folder is replaced while earlier days are read: the partition filter
-    # keeps the two apart, so no staging copy is needed.
-    written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d)
+    # The day's touched keys feed both the candidates and the anchor lookup; they
+    # are kept for the length of this load instead of being recomputed per use.
+    affected = affected_keys(feeds.purchases, feeds.items, feeds.extras, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates = assemble_candidates(states[PURCHASE_FEED.name], states[ITEM_FEED.name],
+                                         states[EXTRA_INFO_FEED.name], affected)
+        stored = history if history is not None else read_history(spark, wh.history)
+        # The day's folder is replaced while earlier days are read: the partition filter
+        # keeps the two apart, so no staging copy is needed.
+        written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d)
+    finally:
+        affected.unpersist()
     return DayLoad(d, written, snaps, modes)
 
 
