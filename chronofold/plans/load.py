@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chronofold.operators.facts import assemble_candidates
 from chronofold.operators.quality import GateThresholds, quality_gate
 from chronofold.operators.state import affected_keys, fold_state, state_as_of
-from chronofold.operators.versions import backfill_versions, new_versions, replay_versions
+from chronofold.operators.versions import backfill_versions, new_versions, replay_versions, touched_since
 from chronofold.sources.tables import (
     Snapshot,
     as_date,
@@ -261,9 +261,13 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
     """
     s = as_date(start)
     stored = history if history is not None else read_history(spark, wh.history)
-    rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s)
-    staging = _staging_folder(wh, f"replay-{s.isoformat()}")
-    staged = _stage(spark, rows, staging)
+    touched = touched_since(feeds.purchases, feeds.items, feeds.extras, s).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s, touched)
+        staging = _staging_folder(wh, f"replay-{s.isoformat()}")
+        staged = _stage(spark, rows, staging)
+    finally:
+        touched.unpersist()
     n, _ = write_history_days(spark, staged, wh.history, clear_from=s)
     remove_own_folder(spark, staging)
     discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], s)
