@@ -75,3 +75,40 @@ def test_latest_state_shuffles_one_row_per_map_task(hot_feed):
     df.write.format("noop").mode("overwrite").save()
     records = shuffle_records(df)
     assert records and max(records) <= FILES
+
+
+def test_a_hot_shared_item_is_salted_without_changing_the_history(spark):
+    # Made up for the test: 400 purchases share item 999, which is corrected three times.
+    start = dt.date(2023, 1, 1)
+    heads = spark.range(600).select(
+        (F.col("id") + 1).alias("purchase_id"), F.lit(1).cast("long").alias("buyer_id"),
+        F.when(F.col("id") < 400, F.lit(999)).otherwise(F.col("id") + 10_000).cast("long").alias("prod_item_id"),
+        F.lit(start).alias("order_date"), F.lit(start).alias("release_date"), F.lit(9).cast("long").alias("producer_id"),
+        F.lit(202301).cast("long").alias("purchase_partition"), F.lit(202301).cast("long").alias("prod_item_partition"),
+        F.lit(None).cast("double").alias("purchase_total_value"), F.lit("APROVADA").alias("purchase_status"),
+        F.lit(dt.datetime(2023, 1, 1, 8)).alias("transaction_datetime"), F.lit(start).alias("transaction_date"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in PURCHASE_SCHEMA.fields])
+    items = spark.createDataFrame(
+        [(999, None, 202301, 5, 1, 10.0 + k, dt.datetime(2023, 1, 1 + k, 7), dt.date(2023, 1, 1 + k)) for k in range(4)],
+        ITEM_SCHEMA)
+    extras = spark.createDataFrame([], EXTRA_INFO_SCHEMA)
+    cols = ["purchase_id", "version_number", "transaction_date", "purchase_gross_value", "change_reason"]
+    salted = backfill_versions(heads, items, extras, item_key="prod_item_id", hot_rows=25).select(cols)
+    plain = backfill_versions(heads, items, extras, item_key="prod_item_id").select(cols)
+    got = sorted(map(tuple, salted.collect()))
+    assert got == sorted(map(tuple, plain.collect()))
+    assert len(got) == 400 * 4 + 200
+
+
+def test_salted_item_mode_matches_the_brute_force_sql(spark, data_root):
+    from chronofold.operators.reference_sql import reference_sql
+    from chronofold.plans.load import Feeds
+    from chronofold.spec import HISTORY_COLUMNS, WALL_CLOCK_COLUMNS
+    from helpers import assert_same_rows, duck_connection, duck_rows, spark_rows
+
+    folder = data_root / "sf0.001"
+    f = Feeds.from_folder(spark, str(folder))
+    cols = [c for c in HISTORY_COLUMNS if c not in WALL_CLOCK_COLUMNS]
+    got = spark_rows(backfill_versions(f.purchases, f.items, f.extras, item_key="prod_item_id", hot_rows=3), cols)
+    want = duck_rows(duck_connection(folder), reference_sql("backfill_history_item_mode"), cols)
+    assert_same_rows(got, want, "salted item mode")
