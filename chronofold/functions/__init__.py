@@ -6,12 +6,13 @@ from chronofold.functions.columns import (
     count_if,
     desc_all,
     differs,
+    salt_hot_keys,
     sha256_of,
     top_one,
     utc_date,
 )
 
 __all__ = [
-    "any_differs", "as_text", "count_if", "desc_all", "differs", "sha256_of", "top_one",
+    "any_differs", "as_text", "count_if", "desc_all", "differs", "salt_hot_keys", "sha256_of", "top_one",
     "utc_date",
 ]

@@ -74,3 +74,28 @@ def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true; NULL counts as false. Never NULL."""
     return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+
+
+def salt_hot_keys(big: DataFrame, big_key: str, spread_by: str, small: DataFrame, small_key: str,
+                  hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Prepare an equi-join whose big side may hold a hot key.
+
+    Keys with more than ``hot_rows`` rows on the big side get ``ceil(n / hot_rows)``
+    salts: each big row takes one by hashing ``spread_by``, and the small side's
+    rows of that key are copied to every salt. Both sides gain ``_salt``; join on
+    the key and ``_salt``. At most ``rows / hot_rows`` keys can be hot, which bounds
+    the broadcast list of them; other keys keep salt 0 and are not copied.
+    """
+    hot = F.broadcast(
+        big.where(F.col(big_key).isNotNull()).groupBy(big_key).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(F.col(big_key).alias("_hot"), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")))
+    salted_big = (big.join(hot, F.col(big_key) == F.col("_hot"), "left")
+                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                              .otherwise(F.pmod(F.xxhash64(spread_by), F.col("_salts")).cast("int")))
+                  .drop("_hot", "_salts"))
+    salted_small = (small.join(hot, F.col(small_key) == F.col("_hot"), "left")
+                    .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+                                                   .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
+                    .drop("_hot", "_salts"))
+    return salted_big, salted_small

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronofold.functions.columns import desc_all, top_one
-from chronofold.spec import EXTRA_INFO_FEED, ITEM_FEED, PURCHASE_FEED, FeedSpec
+from chronofold.functions.columns import desc_all, salt_hot_keys, top_one
+from chronofold.spec import EXTRA_INFO_FEED, HOT_KEY_ROWS, ITEM_FEED, PURCHASE_FEED, FeedSpec
 
 DateLike = dt.date | str
 
@@ -94,14 +94,17 @@ def affected_keys(purchases: DataFrame, items: DataFrame, extras: DataFrame, day
     return reduce(DataFrame.union, parts).distinct()
 
 
-def resolve_item_keys(header_state: DataFrame, items: DataFrame, day: DateLike) -> DataFrame:
+def resolve_item_keys(header_state: DataFrame, items: DataFrame, day: DateLike,
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Map the items changed on ``day`` to every purchase whose header points at them.
 
     ``header_state`` is the purchase state at the end of ``day``. The changed
     items are distinct, so the join emits one row per pointing purchase and no
-    pairs; a hot item's headers are split by adaptive skew-join handling.
+    pairs. An item pointed at by more than ``hot_rows`` headers is salted, so its
+    headers are spread over several tasks instead of one.
     """
     changed = (day_slice(items, ITEM_FEED, day)
                .select("prod_item_id").where(F.col("prod_item_id").isNotNull()).distinct())
     headers = header_state.select("prod_item_id", "purchase_id").where(F.col("prod_item_id").isNotNull())
-    return headers.join(changed, "prod_item_id", "inner").select("prod_item_id", "purchase_id")
+    headers, changed = salt_hot_keys(headers, "prod_item_id", "purchase_id", changed, "prod_item_id", hot_rows)
+    return headers.join(changed, ["prod_item_id", "_salt"], "inner").select("prod_item_id", "purchase_id")

@@ -130,6 +130,9 @@ VERSION_RESTATEMENT = "RESTATEMENT"
 
 BATCH_ID_PREFIX = "gmv_daily__"
 
+# Rows one key may bring to a join task before it is salted over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
 
 def history_schema(ts_type: T.DataType = T.TimestampType()) -> T.StructType:
     """The 29-column GMV history contract. The partition column comes last."""

@@ -112,3 +112,15 @@ def test_salted_item_mode_matches_the_brute_force_sql(spark, data_root):
     got = spark_rows(backfill_versions(f.purchases, f.items, f.extras, item_key="prod_item_id", hot_rows=3), cols)
     want = duck_rows(duck_connection(folder), reference_sql("backfill_history_item_mode"), cols)
     assert_same_rows(got, want, "salted item mode")
+
+
+def test_salted_item_resolution_keeps_every_pair(spark, data_root):
+    from chronofold.operators.state import resolve_item_keys, state_as_of
+    from chronofold.plans.load import Feeds
+
+    f = Feeds.from_folder(spark, str(data_root / "sf0.001"))
+    for day in ("2023-01-05", "2023-01-20", "2023-02-14"):
+        headers = state_as_of(f.purchases, PURCHASE_FEED, day)
+        plain = sorted(map(tuple, resolve_item_keys(headers, f.items, day).collect()))
+        salted = sorted(map(tuple, resolve_item_keys(headers, f.items, day, hot_rows=2).collect()))
+        assert salted == plain
