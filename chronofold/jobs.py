@@ -248,6 +248,10 @@ def gmv_daily_as_of(spark: SparkSession, folder: str, as_of: dt.date = BATCH_DAY
     return serving.gmv_daily_as_of(_history(spark, folder), as_of)
 
 
+def gmv_monthly_as_of(spark: SparkSession, folder: str, as_of: dt.date = MONTH_END) -> DataFrame:
+    return serving.gmv_monthly_as_of(_history(spark, folder), as_of)
+
+
 def gmv_total(spark: SparkSession, folder: str) -> DataFrame:
     return serving.gmv_total(_history(spark, folder))
 

@@ -63,6 +63,16 @@ def gmv_daily_as_of(history: DataFrame, as_of: DateLike) -> DataFrame:
     return gmv_daily(snapshot_as_of(history, as_of, DAILY_COLUMNS))
 
 
+def gmv_monthly_as_of(history: DataFrame, as_of: DateLike) -> DataFrame:
+    """GMV per release month and subsidiary as known at the end of ``as_of``: the
+    month-end close view, on the same cut-pick-filter as-of as the daily one."""
+    snap = snapshot_as_of(history, as_of, DAILY_COLUMNS)
+    return (snap.where(F.col("gmv_date").isNotNull())
+            .groupBy(F.trunc("gmv_date", "month").alias("month"), "subsidiary")
+            .agg(F.sum("gmv_amount").alias("gmv"), F.count(F.lit(1)).alias("purchases"))
+            .orderBy("month", "subsidiary"))
+
+
 def gmv_total(history: DataFrame, empty_as_zero: bool = False) -> DataFrame:
     """Total current GMV over every purchase, with or without a GMV date."""
     total = F.sum("gmv_amount")
