@@ -80,26 +80,32 @@ def _scratch(spark: SparkSession, label: str) -> str:
 # --------------------------------------------------------------------------- feed state
 
 def purchase_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase state: the newest event per purchase, whole row."""
     return state.latest_state(_table(spark, folder, "purchase_events"), PURCHASE_FEED)
 
 
 def item_state_by_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Item state keyed by purchase; rows without a purchase are ignored."""
     return state.latest_state(_table(spark, folder, "item_events"), ITEM_FEED)
 
 
 def item_state_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Item state keyed by item, for the item-key join mode."""
     return state.latest_state(_table(spark, folder, "item_events"), ITEM_FEED_BY_ITEM)
 
 
 def extra_info_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Subsidiary state: the newest extra-info event per purchase."""
     return state.latest_state(_table(spark, folder, "extra_info_events"), EXTRA_INFO_FEED)
 
 
 def cost_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction-cost state under the same last-writer-wins rule."""
     return state.latest_state(_table(spark, folder, "cost_events"), COST_FEED)
 
 
 def purchase_state_as_of(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Purchase state at the end of a day; later rows cannot leak in."""
     return state.state_as_of(_table(spark, folder, "purchase_events"), PURCHASE_FEED, day)
 
 
@@ -114,15 +120,18 @@ def fold_state_incremental(spark: SparkSession, folder: str, saved_day: dt.date
 
 
 def ingestion_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which any of the three GMV feeds landed rows."""
     return state.ingestion_days(_feeds(spark, folder).by_spec())
 
 
 def affected_keys(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Purchases touched on a day by any feed, header or not."""
     f = _feeds(spark, folder)
     return state.affected_keys(f.purchases, f.items, f.extras, day)
 
 
 def resolve_item_keys(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Items changed on a day mapped to every purchase pointing at them."""
     f = _feeds(spark, folder)
     headers = state.state_as_of(f.purchases, PURCHASE_FEED, day)
     return state.resolve_item_keys(headers, f.items, day)
@@ -135,39 +144,47 @@ def _states_as_of(f: load.Feeds, day: dt.date) -> list[DataFrame]:
 
 
 def purchase_facts_as_of(spark: SparkSession, folder: str, day: dt.date = QUARTER_END) -> DataFrame:
+    """Every purchase's GMV fact from the three states at the end of a day."""
     return facts.assemble_facts(*_states_as_of(_feeds(spark, folder), day))
 
 
 def payload_hashes_as_of(spark: SparkSession, folder: str, day: dt.date = QUARTER_END) -> DataFrame:
+    """SHA-256 of the twelve payload fields of every fact at the end of a day."""
     return facts.with_payload_hash(purchase_facts_as_of(spark, folder, day)).select("purchase_id", "payload_hash")
 
 
 def assemble_candidates(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """One day's candidate facts: touched purchases that have a header."""
     f = _feeds(spark, folder)
     return facts.assemble_candidates(*_states_as_of(f, day),
                                      state.affected_keys(f.purchases, f.items, f.extras, day))
 
 
 def fact_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase's fact at the end of each day one of its feeds changed."""
     f = _feeds(spark, folder)
     return versions.fact_timeline(f.purchases, f.items, f.extras)
 
 
 def previous_versions(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Each purchase's last stored version before a day: a load's anchors."""
     return versions.previous_versions(_history(spark, folder), day)
 
 
 def new_versions(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """The rows a load of one day appends to the stored history."""
     return plan_checks.versions_for_day(_feeds(spark, folder), _history(spark, folder), day)
 
 
 def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history from the feeds in one plan, written by ingestion day."""
     wh = load.Warehouse(_scratch(spark, "backfill"))
     rows, _ = load.backfill_history(spark, _feeds(spark, folder), wh)
     return rows
 
 
 def backfill_history_item_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history with items joined by item key, written by day."""
     wh = load.Warehouse(_scratch(spark, "backfill-item-mode"))
     rows, _ = load.backfill_history(spark, _feeds(spark, folder), wh, item_key="prod_item_id")
     return rows
@@ -176,10 +193,12 @@ def backfill_history_item_mode(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- loads and replays
 
 def land_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the three feeds with declared schemas, partitioned by day; rows per day."""
     return load.land_change_feeds(spark, _feeds(spark, folder), _scratch(spark, "landed"))
 
 
 def refresh_feed_state(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Refresh and publish the three feed states at a day; keys per state."""
     wh = load.Warehouse(_scratch(spark, "states"))
     return load.refresh_feed_state(spark, _feeds(spark, folder), wh, day)
 
@@ -214,83 +233,102 @@ def _feed_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gmv_daily_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Current daily GMV by subsidiary, end to end from the feeds."""
     return serving.gmv_daily_by_subsidiary(_feed_history(spark, folder))
 
 
 def gmv_daily_as_of_from_feeds(spark: SparkSession, folder: str, as_of: dt.date = BATCH_DAY) -> DataFrame:
+    """Daily GMV by subsidiary as known at a day, from the feeds."""
     return serving.gmv_daily_as_of(_feed_history(spark, folder), as_of)
 
 
 def gmv_total_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Total current GMV from the feeds (0.00 when there is none)."""
     return serving.gmv_total(_feed_history(spark, folder), empty_as_zero=True)
 
 
 def restatement_audit_from_feeds(spark: SparkSession, folder: str,
                                  before: dt.date = FEED_AUDIT_CUTOFF) -> DataFrame:
+    """What changed between a cutoff and now, on history built from the feeds."""
     return serving.restatement_audit(_feed_history(spark, folder), before)
 
 
 # --------------------------------------------------------------------------- serving the stored history
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current view: each purchase's top stored version."""
     return serving.current_snapshot(_history(spark, folder))
 
 
 def snapshot_as_of(spark: SparkSession, folder: str, as_of: dt.date = BATCH_DAY) -> DataFrame:
+    """Each purchase's top version among rows known by a day."""
     return serving.snapshot_as_of(_history(spark, folder), as_of)
 
 
 def gmv_daily_by_subsidiary(spark: SparkSession, folder: str) -> DataFrame:
+    """Current daily GMV by subsidiary from the stored history."""
     return serving.gmv_daily_by_subsidiary(_history(spark, folder))
 
 
 def gmv_daily_as_of(spark: SparkSession, folder: str, as_of: dt.date = BATCH_DAY) -> DataFrame:
+    """Daily GMV by subsidiary as known at the end of a day."""
     return serving.gmv_daily_as_of(_history(spark, folder), as_of)
 
 
 def gmv_monthly_as_of(spark: SparkSession, folder: str, as_of: dt.date = MONTH_END) -> DataFrame:
+    """Monthly GMV by subsidiary as known at a cutoff: the month-end close view."""
     return serving.gmv_monthly_as_of(_history(spark, folder), as_of)
 
 
 def gmv_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Total current GMV in the stored history."""
     return serving.gmv_total(_history(spark, folder))
 
 
 def gmv_period_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """One business period's daily GMV as seen from several knowledge dates."""
     return serving.gmv_period_as_of(_history(spark, folder), PERIOD_CUTOFFS, *PERIOD)
 
 
 def history_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored version with its type, amount, flags and reasons."""
     return serving.history_listing(_history(spark, folder))
 
 
 def current_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per purchase with its current GMV and why it earns none."""
     return serving.current_listing(_history(spark, folder))
 
 
 def daily_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch changed and why."""
     return serving.daily_lineage(_history(spark, folder))
 
 
 def restatement_audit(spark: SparkSession, folder: str, before: dt.date = AUDIT_CUTOFF) -> DataFrame:
+    """Purchases whose GMV, date or subsidiary changed between a cutoff and now."""
     return serving.restatement_audit(_history(spark, folder), before)
 
 
 # --------------------------------------------------------------------------- quality
 
 def version_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase: stored rows, highest version, first day seen."""
     return quality.version_stats(_history(spark, folder))
 
 
 def version_volume(spark: SparkSession, folder: str, day: dt.date = MONTH_END) -> DataFrame:
+    """Versions per day over a trailing window, with its mean."""
     return quality.version_volume(_history(spark, folder), day)
 
 
 def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-free content fingerprint of the history, wall clock excluded."""
     return quality.table_fingerprint(_history(spark, folder))
 
 
 def check_consecutive_differ(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions whose payload hash repeats the preceding version's."""
     return quality.check_consecutive_differ(_history(spark, folder))
 
 
@@ -303,75 +341,93 @@ def check_snapshot_prefix(spark: SparkSession, folder: str, cutoff: dt.date = BA
 
 
 def check_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history against its column contract and two structural rules."""
     return quality.check_contract(_table(spark, folder, "gmv_history"))
 
 
 def quality_gate(spark: SparkSession, folder: str, day: dt.date = MONTH_END) -> DataFrame:
+    """All twelve checks in one pass and the publish verdict."""
     return quality.quality_gate(_history(spark, folder), day)
 
 
 def dq_unique_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """(purchase, version) pairs stored more than once."""
     return quality.dq_unique_grain(_history(spark, folder))
 
 
 def dq_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases whose versions are not exactly 1..n."""
     return quality.dq_version_gaps(_history(spark, folder))
 
 
 def dq_causality(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions known before the event they reflect."""
     return quality.dq_causality(_history(spark, folder))
 
 
 def dq_amount_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions with a missing or negative amount."""
     return quality.dq_amount_valid(_history(spark, folder))
 
 
 def dq_ineligible_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Ineligible versions that still carry an amount."""
     return quality.dq_ineligible_zero(_history(spark, folder))
 
 
 def dq_eligible_released(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible versions without a release date."""
     return quality.dq_eligible_released(_history(spark, folder))
 
 
 def dq_subsidiary_present(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions with no subsidiary at all."""
     return quality.dq_subsidiary_present(_history(spark, folder))
 
 
 def dq_no_future_partition(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Versions dated after the batch being gated."""
     return quality.dq_no_future_partition(_history(spark, folder), day)
 
 
 def dq_complete_has_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete versions without a gross value."""
     return quality.dq_complete_has_value(_history(spark, folder))
 
 
 def dq_unknown_sla(spark: SparkSession, folder: str, day: dt.date = MONTH_END) -> DataFrame:
+    """Purchases still without a subsidiary past the allowed days."""
     return quality.dq_unknown_sla(_history(spark, folder), day)
 
 
 def dq_volume_spike(spark: SparkSession, folder: str, day: dt.date = MONTH_END) -> DataFrame:
+    """Whether the batch day's volume exceeds the trailing mean by the factor."""
     return quality.dq_volume_spike(_history(spark, folder), day)
 
 
 def dq_restatement_rate(spark: SparkSession, folder: str, day: dt.date = MONTH_END) -> DataFrame:
+    """Whether half or more of the batch day's versions are restatements."""
     return quality.dq_restatement_rate(_history(spark, folder), day)
 
 
 # --------------------------------------------------------------------------- reprocessing invariants
 
 def check_no_future_leak(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
+    """Loading a past day gives the same rows with or without later data."""
     return plan_checks.check_no_future_leak(spark, _feeds(spark, folder), _history(spark, folder), day,
                                             _scratch(spark, "future-leak"))
 
 
 def check_daily_equals_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-by-day loads from empty give exactly the one-plan backfill."""
     return plan_checks.check_daily_equals_backfill(spark, _feeds(spark, folder), _scratch(spark, "daily-vs-backfill"))
 
 
 def check_replay_idempotent(spark: SparkSession, folder: str, start: dt.date = BATCH_DAY) -> DataFrame:
+    """Replaying from a closed day reproduces every history row."""
     return plan_checks.check_replay_idempotent(spark, _feeds(spark, folder), start, _scratch(spark, "replay-check"))
 
 
 def check_rebuild_deterministic(spark: SparkSession, folder: str) -> DataFrame:
+    """Two independent rebuilds from the feeds agree exactly."""
     return plan_checks.check_rebuild_deterministic(spark, _feeds(spark, folder), _scratch(spark, "rebuild-check"))
