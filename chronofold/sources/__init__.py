@@ -1,0 +1 @@
+"""Reading and writing tables: feeds, the day-partitioned history and dated state snapshots."""
