@@ -22,6 +22,8 @@ BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 SEED = 42
 #: Shingles hashed before their bits are summed, to bound memory on very long texts.
 SLICE = 1 << 18
+#: Documents to drop up to which their ids are broadcast (under 50 MB).
+MOST_BROADCAST = 1_000_000
 #: Groups up to this size compare all their pairs; larger ones look up every flip of the free bits.
 PAIRWISE = 512
 
@@ -171,7 +173,17 @@ def document_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group, that with the smallest doc_id; of rows that share it, the first by text."""
+    """Keep one document of each group, that with the smallest doc_id.
+
+    Of rows that share a doc_id one is kept, whatever their texts. Rows without a doc_id can't
+    be told apart and all stay.
+    """
     groups = near_duplicates(docs)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    by_id = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
+    marked = join_bounded(docs.withColumnRenamed("doc_id", "_id"), by_id.withColumnRenamed("doc_id", "_id").withColumnRenamed(
+        "gone", "_gone").withColumnRenamed("n", "_n"), ["_id"], "left", MOST_BROADCAST).withColumnRenamed("_id", "doc_id")
+    out = marked.where("_gone is null").select(*docs.columns)
+    if by_id.where("not gone").limit(1).count():
+        out = out.union(marked.where("not _gone").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return out
