@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronofold.llm.text import join_bounded
+
 BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 SEED = 42
 #: Shingles hashed before their bits are summed, to bound memory on very long texts.
@@ -180,10 +182,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs)
     by_id = groups.where("doc_id is not null").groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
-    marked = join_bounded(docs.withColumnRenamed("doc_id", "_id"), by_id.withColumnRenamed("doc_id", "_id").withColumnRenamed(
-        "gone", "_gone").withColumnRenamed("n", "_n"), ["_id"], "left", MOST_BROADCAST).withColumnRenamed("_id", "doc_id")
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_gone"), F.count("*").alias("_n")).where(
+        "_gone or _n > 1").checkpoint()
+    marked = join_bounded(docs, by_id, ["doc_id"], "left", MOST_BROADCAST)
     out = marked.where("_gone is null").select(*docs.columns)
-    if by_id.where("not gone").limit(1).count():
+    if by_id.where("not _gone").limit(1).count():
         out = out.union(marked.where("not _gone").select(*docs.columns).dropDuplicates(["doc_id"]))
     return out
