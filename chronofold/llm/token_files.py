@@ -31,8 +31,10 @@ MAGIC = b"IDPLANE1"
 CHUNK_IDS = 1 << 18
 PLANES = 4
 NULL_ID = -(1 << 63)
-#: Words whose ids a task remembers; the memory starts anew beyond it (about 200 MB).
-MOST_WORDS = 1_000_000
+#: Words whose ids a task remembers; the memory starts anew beyond it (about 400 MB).
+MOST_WORDS = 2_000_000
+#: Stands between words that are encoded in one go.
+SEPARATOR = b"|"
 #: A full stop or comma right after a letter and before white space is a piece of its own.
 _LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
 
@@ -49,6 +51,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        alone = np.frombuffer(self._ids(SEPARATOR.decode()), "<u4")
+        self.separator = alone[0] if len(alone) == 1 else None
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -60,12 +64,26 @@ class WordEncoder:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         new = [w for w in set().union(*split) if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        plain = [w for w in new if SEPARATOR not in w and b"<|" not in w]
+        for at in range(0, len(plain), 500):
+            self._encode_together(plain[at:at + 500])
+        for w in set(new).difference(self.known) if len(plain) < len(new) else ():
+            self.known[w] = self._ids(w.decode())
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_together(self, words: list[bytes]) -> None:
+        """Encode words in one text, which costs less than one by one, and cut its ids at the separators."""
+        ids = np.frombuffer(self._ids((b" " + SEPARATOR + b" ").join(words).decode()), "<u4")
+        cuts = np.nonzero(ids == self.separator)[0] if self.separator is not None else []
+        if len(cuts) == len(words) - 1:
+            data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+            self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
+        else:
+            self.known.update((w, self._ids(w.decode())) for w in words)
+
 
 #: Kept by each Python worker over its tasks.
 _encoders: dict[str, WordEncoder] = {}
