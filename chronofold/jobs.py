@@ -14,6 +14,7 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ from chronofold.spec import (
     PURCHASE_FEED,
 )
 
+log = logging.getLogger(__name__)
+
 BATCH_DAY = dt.date(2023, 1, 20)
 NEXT_MONTH_DAY = dt.date(2023, 2, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -50,16 +53,6 @@ PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 1, 15))
 
 # --------------------------------------------------------------------------- inputs
 
-def ensure_scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; when none is configured, one is set
-    under the session's own warehouse directory (a location the session names)."""
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_chronofold_checkpoints")
-    return spark.sparkContext.getCheckpointDir() or ckpt
-
-
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -73,7 +66,6 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scratch(spark: SparkSession, label: str) -> str:
-    ensure_scratch_root(spark)
     return fresh_folder(spark, label)
 
 
@@ -156,8 +148,8 @@ def payload_hashes_as_of(spark: SparkSession, folder: str, day: dt.date = QUARTE
 def assemble_candidates(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY) -> DataFrame:
     """One day's candidate facts: touched purchases that have a header."""
     f = _feeds(spark, folder)
-    return facts.assemble_candidates(*_states_as_of(f, day),
-                                     state.affected_keys(f.purchases, f.items, f.extras, day))
+    touched = state.affected_keys(f.purchases, f.items, f.extras, day)
+    return facts.assemble_candidates(*_states_as_of(f.of_purchases(touched), day), touched)
 
 
 def fact_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +199,8 @@ def daily_load(spark: SparkSession, folder: str, day: dt.date = NEXT_MONTH_DAY)
     """Load one day diffing against the stored ``gmv_history``; the day is written
     to a fresh warehouse so the input table stays as delivered."""
     wh = load.Warehouse(_scratch(spark, "daily-load"))
-    rows, _ = load.daily_load(spark, _feeds(spark, folder), wh, day, history=_history(spark, folder))
+    rows, written = load.daily_load(spark, _feeds(spark, folder), wh, day, history=_history(spark, folder))
+    log.info("%s rows written for %s", written, day)
     return rows
 
 
@@ -220,8 +213,9 @@ def gated_daily_load(spark: SparkSession, folder: str, day: dt.date = NEXT_MONTH
 def replay_from_day(spark: SparkSession, folder: str, start: dt.date = BATCH_DAY) -> DataFrame:
     """Replay from ``start`` on a working copy of ``gmv_history``."""
     wh = load.Warehouse(_scratch(spark, "replay"))
-    write_history_days(spark, _history(spark, folder), wh.history)
-    rows, _ = load.replay_from_day(spark, _feeds(spark, folder), wh, start)
+    stored = _history(spark, folder)
+    write_history_days(spark, stored.where(F.col("transaction_date") >= F.lit(start)), wh.history)
+    rows, _ = load.replay_from_day(spark, _feeds(spark, folder), wh, start, history=stored)
     return rows
 
 
@@ -238,8 +232,10 @@ def gmv_daily_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gmv_daily_as_of_from_feeds(spark: SparkSession, folder: str, as_of: dt.date = BATCH_DAY) -> DataFrame:
-    """Daily GMV by subsidiary as known at a day, from the feeds."""
-    return serving.gmv_daily_as_of(_feed_history(spark, folder), as_of)
+    """Daily GMV by subsidiary as known at a day, from the feeds. Later rows never change the
+    answer, so the feeds are cut at the day when they are read."""
+    f = _feeds(spark, folder).through(as_of)
+    return serving.gmv_daily_as_of(versions.backfill_versions(f.purchases, f.items, f.extras), as_of)
 
 
 def gmv_total_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +251,12 @@ def restatement_audit_from_feeds(spark: SparkSession, folder: str,
 
 # --------------------------------------------------------------------------- serving the stored history
 
+def serving_views(spark: SparkSession, folder: str, first_day: dt.date = PERIOD[0], last_day: dt.date = PERIOD[1]) -> DataFrame:
+    """Register the SQL views and ask them for a period's GMV and revisions."""
+    serving.register_serving_views(spark, _history(spark, folder))
+    return serving.serving_query(spark, serving.PERIOD_SQL, first_day=first_day, last_day=last_day)
+
+
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The current view: each purchase's top stored version."""
     return serving.current_snapshot(_history(spark, folder))

@@ -170,41 +170,28 @@ def daily_lineage(history: DataFrame, limit: int | None = None) -> DataFrame:
 
 # --------------------------------------------------------------------------- SQL access
 
-HISTORY_VIEW = "gmv_history"
-CURRENT_VIEW = "vw_purchase_gmv_current"
-
-# Daily GMV by subsidiary over the current view.
-DAILY_GMV_SQL = f"""
-SELECT gmv_date AS date, subsidiary, sum(gmv_amount) AS gmv, count(*) AS purchases
-FROM {CURRENT_VIEW}
-WHERE gmv_date IS NOT NULL
-GROUP BY gmv_date, subsidiary
-ORDER BY date, subsidiary
+VERSIONS_VIEW = "gmv_versions"
+CURRENT_VIEW = "gmv_current"
+
+# What a period earns by today's knowledge, with how often its purchases were revised.
+PERIOD_SQL = f"""
+WITH revisions AS (SELECT purchase_id, count(*) AS versions FROM {VERSIONS_VIEW} GROUP BY purchase_id)
+SELECT c.gmv_date AS date, c.subsidiary, CAST(sum(c.gmv_amount) AS DECIMAL(28, 2)) AS gmv,
+       count(*) AS purchases, sum(r.versions) AS versions, max(c.transaction_date) AS last_change
+FROM {CURRENT_VIEW} c JOIN revisions r ON r.purchase_id = c.purchase_id
+WHERE c.gmv_date BETWEEN :first_day AND :last_day
+GROUP BY c.gmv_date, c.subsidiary
 """
 
-# Daily GMV by subsidiary as known at the end of :as_of: cut on system time, pick each
-# purchase's top version, and only then filter on business time.
-DAILY_GMV_AS_OF_SQL = f"""
-SELECT gmv_date AS date, subsidiary, sum(gmv_amount) AS gmv, count(*) AS purchases
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY purchase_id
-                                 ORDER BY version_number DESC, inserted_at DESC, version_id DESC,
-                                          gmv_date DESC, subsidiary DESC, gmv_amount DESC) AS rank
-    FROM {HISTORY_VIEW}
-    WHERE transaction_date <= :as_of
-)
-WHERE rank = 1 AND gmv_date IS NOT NULL
-GROUP BY gmv_date, subsidiary
-ORDER BY date, subsidiary
-"""
 
+def register_serving_views(spark: SparkSession, history: DataFrame, as_of: DateLike | None = None) -> None:
+    """Make the stored versions and the current view known to SQL users by name.
 
-def register_serving_views(spark: SparkSession, history: DataFrame, history_view: str = HISTORY_VIEW,
-                           current_view: str = CURRENT_VIEW) -> None:
-    """Expose the history and its current view (top version per purchase, all
-    29 columns, computed at read time) as temporary views for SQL users."""
-    history.createOrReplaceTempView(history_view)
-    current_snapshot(history).createOrReplaceTempView(current_view)
+    With ``as_of``, both show only what was known at the end of that day.
+    """
+    known = history if as_of is None else history.where(F.col("transaction_date") <= _d(as_of))
+    known.createOrReplaceTempView(VERSIONS_VIEW)
+    current_snapshot(known).createOrReplaceTempView(CURRENT_VIEW)
 
 
 def serving_query(spark: SparkSession, text: str, **params) -> DataFrame:

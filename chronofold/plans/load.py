@@ -29,6 +29,7 @@ from chronofold.sources.tables import (
     land_change_feed,
     mark_days,
     newest_snapshot,
+    path_exists,
     publish_snapshots,
     read_history,
     read_landed_feed,
@@ -66,6 +67,11 @@ class Feeds:
     def by_spec(self) -> list[tuple[DataFrame, FeedSpec]]:
         return [(self.purchases, PURCHASE_FEED), (self.items, ITEM_FEED), (self.extras, EXTRA_INFO_FEED)]
 
+    def of_purchases(self, keys: DataFrame) -> "Feeds":
+        """Only the rows of the purchases in ``keys``, cut before anything is ranked or joined."""
+        keys = keys.select("purchase_id")
+        return Feeds(*[f.join(keys, "purchase_id", "left_semi") for f in (self.purchases, self.items, self.extras)])
+
     def through(self, day: DateLike) -> "Feeds":
         d = F.lit(as_date(day)).cast("date")
         return Feeds(*[f.where(F.col("transaction_date") <= d) for f in (self.purchases, self.items, self.extras)])
@@ -243,9 +249,14 @@ def mark_loaded(spark: SparkSession, wh: Warehouse, day: DateLike) -> None:
 def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse,
                      item_key: str = "purchase_id") -> tuple[DataFrame, int]:
     """Build the whole history from the feeds in one plan and write it partitioned
-    by ingestion day; returns the stored rows and the count written."""
+    by ingestion day; returns the stored rows and the count written.
+
+    A stored history is replaced as a whole: days that no longer get rows are emptied, and
+    feed-state snapshots are retired, as the feeds behind them may have changed."""
     rows = backfill_versions(feeds.purchases, feeds.items, feeds.extras, item_key)
-    n, _ = write_history_days(spark, rows, wh.history)
+    n, _ = write_history_days(spark, rows, wh.history, clear_from=dt.date.min)
+    if path_exists(spark, wh.states):
+        discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], dt.date.min)
     return read_history(spark, wh.history), n
 
 

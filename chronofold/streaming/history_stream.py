@@ -23,6 +23,7 @@ When the input is exhausted the last open day is closed too.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from functools import reduce
 
@@ -139,19 +140,24 @@ class HistoryStream:
                      .agg(F.sum("gmv").cast("decimal(28,2)").alias("gmv"), F.sum("purchases").alias("purchases"))
                      .where(F.col("purchases") != 0))
         (table.select(*DAILY_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.daily_root}/through={through.isoformat()}"))
+         .parquet(f"{self.daily_root}/from={start.isoformat()}__through={through.isoformat()}__at={time.time_ns()}"))
 
     def _newest_daily(self, before: dt.date | None = None) -> tuple[dt.date, str] | None:
-        days = []
+        """The latest valid daily table, or the latest dated before a day.
+
+        A table is out of date once a later load started on or before its day, as late rows then
+        changed what was known on that day.
+        """
+        tables = []
         for name in list_dirs(self.spark, self.daily_root):
-            if name.startswith("through="):
-                d = dt.date.fromisoformat(name.split("=", 1)[1])
-                if before is None or d < before:
-                    days.append(d)
-        if not days:
+            start, through, at = [part.split("=", 1)[1] for part in name.split("__")]
+            tables.append((dt.date.fromisoformat(through), int(at), dt.date.fromisoformat(start), name))
+        valid = [t for t in tables if (before is None or t[0] < before)
+                 and not any(other[1] > t[1] and other[2] <= t[0] for other in tables)]
+        if not valid:
             return None
-        d = max(days)
-        return d, f"{self.daily_root}/through={d.isoformat()}"
+        day, _, _, name = max(valid)
+        return day, f"{self.daily_root}/{name}"
 
     def _catch_up(self, batch_days: list[dt.date], all_days: list[dt.date], close_all: bool) -> None:
         """Load the days that became closed, or replay from a loaded day that just
@@ -210,9 +216,6 @@ class HistoryStream:
 
 
 def _stream_over_folder(spark: SparkSession, folder: str, keep_daily: bool) -> HistoryStream:
-    from chronofold.jobs import ensure_scratch_root
-
-    ensure_scratch_root(spark)
     root = fresh_folder(spark, "stream")
     landed = f"{root}/landed"
     land_change_feeds(spark, Feeds.from_folder(spark, folder), landed).count()

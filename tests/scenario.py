@@ -1,9 +1,8 @@
-"""A small hand-made scenario of three purchases whose history is known.
+"""Three purchases, made up for the tests, with histories worked out by hand.
 
-The events are made up for the tests: 15 change events on 12 days of 2023, in
-UTC. Purchase 55 gets its subsidiary late, a new buyer, a value correction and a
-moved release date; purchase 56's parts arrive before its header and it is paid
-later; purchase 69 is restated to another subsidiary and finally refunded.
+101 is ordered before its item is known, paid two days later, and its quantity is corrected.
+202 is complete at once; its order date and seller are corrected, then it is cancelled.
+303 has its item before its header, and learns its subsidiary late and wrongly at first.
 """
 
 from __future__ import annotations
@@ -40,43 +39,39 @@ def extra(pid, subsidiary, at) -> tuple:
 
 
 PURCHASES = [
-    purchase(55, 15947, 5, 852852, "2023-01-20", "2023-01-20", "APROVADA", "2023-01-20 22:00:00"),
-    purchase(55, 160001, 5, 852852, "2023-01-20", "2023-01-20", "APROVADA", "2023-02-05 10:00:00"),
-    purchase(55, 160001, 5, 852852, "2023-01-20", "2023-03-01", "APROVADA", "2023-07-15 09:00:00"),
-    purchase(56, 369798, 746520, 963963, "2023-01-25", None, "INICIADA", "2023-01-26 00:01:00"),
-    purchase(56, 369798, 746520, 963963, "2023-01-25", "2023-02-10", "APROVADA", "2023-02-10 11:00:00"),
-    purchase(69, 160001, 18, 96967, "2023-02-26", "2023-02-28", "APROVADA", "2023-02-26 03:00:00"),
-    purchase(69, 160001, 18, 96967, "2023-02-26", "2023-02-28", "REEMBOLSADA", "2023-08-10 08:00:00"),
+    purchase(101, 31, 9, 7001, "2023-04-03", None, "INICIADA", "2023-04-03 09:15:00"),
+    purchase(101, 31, 9, 7001, "2023-04-03", "2023-04-06", "APROVADA", "2023-04-06 12:00:00"),
+    purchase(202, 32, 10, 7002, "2023-04-10", "2023-04-10", "APROVADA", "2023-04-10 18:30:00"),
+    purchase(202, 32, 10, 7003, "2023-04-09", "2023-04-10", "APROVADA", "2023-05-02 07:45:00"),
+    purchase(202, 32, 10, 7003, "2023-04-09", "2023-04-10", "CANCELADA", "2023-05-15 16:20:00"),
+    purchase(303, 33, 11, 7004, "2023-05-01", "2023-05-01", "APROVADA", "2023-05-01 20:00:00"),
 ]
 ITEMS = [
-    item(5, 55, 696969, 10, 50.00, "2023-01-20 22:02:00"),
-    item(5, 55, 696969, 10, 55.00, "2023-07-12 09:00:00"),
-    item(746520, 56, 808080, 120, 2400.00, "2023-01-25 23:59:59"),
-    item(18, 69, 373737, 2, 2000.00, "2023-02-26 03:00:00"),
+    item(9, 101, 501, 1, 80.25, "2023-04-05 10:00:00"),
+    item(9, 101, 501, 3, 80.25, "2023-04-20 10:00:00"),
+    item(10, 202, 502, 2, 300.00, "2023-04-10 18:31:00"),
+    item(11, 303, 503, 1, 45.50, "2023-04-28 06:00:00"),
 ]
 EXTRAS = [
-    extra(55, "nacional", "2023-01-23 00:05:00"),
-    extra(56, "internacional", "2023-01-25 23:59:59"),
-    extra(69, "nacional", "2023-02-28 01:10:00"),
-    extra(69, "internacional", "2023-03-12 07:00:00"),
+    extra(101, "nacional", "2023-04-03 09:20:00"),
+    extra(202, "internacional", "2023-04-10 18:32:00"),
+    extra(303, "nacional", "2023-05-20 11:00:00"),
+    extra(303, "internacional", "2023-06-01 11:00:00"),
 ]
 
 # (purchase, version, known on, type, reasons, subsidiary, gmv date, amount)
 EXPECTED_HISTORY = [
-    (55, 1, "2023-01-20", "INITIAL", ["NEW"], "UNKNOWN", "2023-01-20", "50.00"),
-    (55, 2, "2023-01-23", "LATE_ARRIVAL", ["SUBSIDIARY_ARRIVED_LATE", "LATE_COMPONENT_ARRIVED"], "nacional",
-     "2023-01-20", "50.00"),
-    (55, 3, "2023-02-05", "RESTATEMENT", ["BUYER_CHANGED"], "nacional", "2023-01-20", "50.00"),
-    (55, 4, "2023-07-12", "RESTATEMENT", ["VALUE_CORRECTED"], "nacional", "2023-01-20", "55.00"),
-    (55, 5, "2023-07-15", "RESTATEMENT", ["RELEASE_DATE_CHANGED"], "nacional", "2023-03-01", "55.00"),
-    (56, 1, "2023-01-26", "INITIAL", ["NEW"], "internacional", None, "0.00"),
-    (56, 2, "2023-02-10", "RESTATEMENT", ["RELEASE_DATE_CHANGED", "STATUS_CHANGED"], "internacional",
-     "2023-02-10", "2400.00"),
-    (69, 1, "2023-02-26", "INITIAL", ["NEW"], "UNKNOWN", "2023-02-28", "2000.00"),
-    (69, 2, "2023-02-28", "LATE_ARRIVAL", ["SUBSIDIARY_ARRIVED_LATE", "LATE_COMPONENT_ARRIVED"], "nacional",
-     "2023-02-28", "2000.00"),
-    (69, 3, "2023-03-12", "RESTATEMENT", ["SUBSIDIARY_RESTATED"], "internacional", "2023-02-28", "2000.00"),
-    (69, 4, "2023-08-10", "RESTATEMENT", ["STATUS_CHANGED"], "internacional", "2023-02-28", "0.00"),
+    (101, 1, "2023-04-03", "INITIAL", ["NEW"], "nacional", None, "0.00"),
+    (101, 2, "2023-04-05", "LATE_ARRIVAL",
+     ["VALUE_CORRECTED", "QUANTITY_CORRECTED", "PRODUCT_CHANGED", "LATE_COMPONENT_ARRIVED"], "nacional", None, "0.00"),
+    (101, 3, "2023-04-06", "RESTATEMENT", ["RELEASE_DATE_CHANGED", "STATUS_CHANGED"], "nacional", "2023-04-06", "80.25"),
+    (101, 4, "2023-04-20", "RESTATEMENT", ["QUANTITY_CORRECTED"], "nacional", "2023-04-06", "80.25"),
+    (202, 1, "2023-04-10", "INITIAL", ["NEW"], "internacional", "2023-04-10", "300.00"),
+    (202, 2, "2023-05-02", "RESTATEMENT", ["ORDER_DATE_CHANGED", "PRODUCER_CHANGED"], "internacional", "2023-04-10", "300.00"),
+    (202, 3, "2023-05-15", "RESTATEMENT", ["STATUS_CHANGED"], "internacional", "2023-04-10", "0.00"),
+    (303, 1, "2023-05-01", "INITIAL", ["NEW"], "UNKNOWN", "2023-05-01", "45.50"),
+    (303, 2, "2023-05-20", "LATE_ARRIVAL", ["SUBSIDIARY_ARRIVED_LATE", "LATE_COMPONENT_ARRIVED"], "nacional", "2023-05-01", "45.50"),
+    (303, 3, "2023-06-01", "RESTATEMENT", ["SUBSIDIARY_RESTATED"], "internacional", "2023-05-01", "45.50"),
 ]
 
 

@@ -15,10 +15,9 @@ from chronofold.operators.versions import backfill_versions
 from chronofold.plans import checks, load
 from chronofold.sources import tables
 from chronofold.spec import HISTORY_COLUMNS, PURCHASE_FEED, WALL_CLOCK_COLUMNS
-from scenario import PURCHASES, frames
+from scenario import EXTRAS, ITEMS, PURCHASES, frames
 
-DAYS = sorted({r[-1] for r in PURCHASES} | {dt.date(2023, 1, 23), dt.date(2023, 1, 25), dt.date(2023, 2, 28),
-                                            dt.date(2023, 3, 12), dt.date(2023, 7, 12)})
+DAYS = sorted({r[-1] for r in PURCHASES} | {r[-1] for r in ITEMS} | {r[-1] for r in EXTRAS})
 COMPARED = [c for c in HISTORY_COLUMNS if c not in WALL_CLOCK_COLUMNS]
 
 
@@ -57,10 +56,10 @@ def test_rerunning_a_day_changes_nothing_else(spark, scratch):
         load.daily_load(spark, feeds, wh, d)
     before = _files(Path(wh.history))
     first = _rows(tables.read_history(spark, wh.history))
-    rows, n = load.daily_load(spark, feeds, wh, dt.date(2023, 2, 5))
+    rows, n = load.daily_load(spark, feeds, wh, dt.date(2023, 5, 2))
     assert n == 1 and rows.count() == 1
     after = _files(Path(wh.history))
-    untouched = {k for k in before if "transaction_date=2023-02-05" not in k}
+    untouched = {k for k in before if "transaction_date=2023-05-02" not in k}
     assert {k: before[k] for k in untouched} == {k: after[k] for k in untouched}
     assert _rows(tables.read_history(spark, wh.history)) == first
 
@@ -68,10 +67,10 @@ def test_rerunning_a_day_changes_nothing_else(spark, scratch):
 def test_a_day_that_yields_nothing_clears_its_partition(spark, scratch):
     feeds = _feeds(spark)
     wh = load.Warehouse(str(scratch))
-    stray = backfill_versions(feeds.purchases, feeds.items, feeds.extras).where("purchase_id = 55").limit(1)
-    tables.write_history_day(spark, stray, wh.history, "2023-01-21")
-    assert tables.read_history(spark, wh.history).where("transaction_date = '2023-01-21'").count() == 1
-    rows, n = load.daily_load(spark, feeds, wh, "2023-01-21")
+    stray = backfill_versions(feeds.purchases, feeds.items, feeds.extras).where("purchase_id = 202").limit(1)
+    tables.write_history_day(spark, stray, wh.history, "2023-04-04")
+    assert tables.read_history(spark, wh.history).where("transaction_date = '2023-04-04'").count() == 1
+    rows, n = load.daily_load(spark, feeds, wh, "2023-04-04")
     assert n == 0 and rows.count() == 0
 
 
@@ -79,7 +78,7 @@ def test_refresh_rebuilds_for_past_days_and_folds_forward(spark, scratch):
     feeds = _feeds(spark)
     wh = load.Warehouse(str(scratch))
     modes = []
-    for d in ["2023-01-26", "2023-02-10", "2023-01-23", "2023-03-01"]:
+    for d in ["2023-04-06", "2023-05-01", "2023-04-05", "2023-05-15"]:
         states, snaps, mode = load.refresh_feed_states(spark, feeds, wh, d)
         tables.publish_snapshots(spark, wh.states, snaps)
         modes.append(mode["purchase"])
@@ -90,9 +89,9 @@ def test_refresh_rebuilds_for_past_days_and_folds_forward(spark, scratch):
 
 def test_a_feed_with_no_rows_yet_has_an_empty_state(spark, scratch):
     feeds = _feeds(spark)
-    summary = load.refresh_feed_state(spark, feeds, load.Warehouse(str(scratch)), "2023-01-20")
+    summary = load.refresh_feed_state(spark, feeds, load.Warehouse(str(scratch)), "2023-04-03")
     keys = {r.feed: r.keys for r in summary.collect()}
-    assert keys == {"purchase": 1, "product_item": 1, "purchase_extra_info": 0}
+    assert keys == {"purchase": 1, "product_item": 0, "purchase_extra_info": 1}
 
 
 def test_replay_keeps_earlier_partitions_and_renumbers_later_versions(spark, scratch):
@@ -100,19 +99,19 @@ def test_replay_keeps_earlier_partitions_and_renumbers_later_versions(spark, scr
     wh = load.Warehouse(str(scratch))
     load.backfill_history(spark, feeds, wh)
     before = _files(Path(wh.history))
-    # Drop 55's buyer change of 2023-02-05: that day empties and later versions move down.
-    changed = load.Feeds(feeds.purchases.where(~((F.col("purchase_id") == 55)
-                                                 & (F.col("transaction_date") == "2023-02-05"))),
+    # Drop 202's correction of 2023-05-02: that day empties and later versions move down.
+    changed = load.Feeds(feeds.purchases.where(~((F.col("purchase_id") == 202)
+                                                 & (F.col("transaction_date") == "2023-05-02"))),
                          feeds.items, feeds.extras)
-    rows, _ = load.replay_from_day(spark, changed, wh, "2023-02-01")
+    rows, _ = load.replay_from_day(spark, changed, wh, "2023-04-25")
     after = _files(Path(wh.history))
-    early = {k for k in before if k.split("/")[0] < "transaction_date=2023-02-01"}
+    early = {k for k in before if k.split("/")[0] < "transaction_date=2023-04-25"}
     assert {k: before[k] for k in early} == {k: after[k] for k in early}
     hist = tables.read_history(spark, wh.history)
-    assert hist.where("transaction_date = '2023-02-05'").count() == 0
-    v55 = [(r.version_number, str(r.transaction_date)) for r in
-           hist.where("purchase_id = 55").orderBy("version_number").collect()]
-    assert v55 == [(1, "2023-01-20"), (2, "2023-01-23"), (3, "2023-07-12"), (4, "2023-07-15")]
+    assert hist.where("transaction_date = '2023-05-02'").count() == 0
+    versions = [(r.version_number, str(r.transaction_date)) for r in
+           hist.where("purchase_id = 202").orderBy("version_number").collect()]
+    assert versions == [(1, "2023-04-10"), (2, "2023-05-15")]
     assert symmetric_difference_count(hist, backfill_versions(
         changed.purchases, changed.items, changed.extras)).first()[0] == 0
 
@@ -120,34 +119,34 @@ def test_replay_keeps_earlier_partitions_and_renumbers_later_versions(spark, scr
 def test_replay_retires_state_snapshots_from_its_start(spark, scratch):
     feeds = _feeds(spark)
     wh = load.Warehouse(str(scratch))
-    for d in ["2023-01-20", "2023-02-10"]:
+    for d in ["2023-04-10", "2023-05-02"]:
         _, snaps, _ = load.refresh_feed_states(spark, feeds, wh, d)
         tables.publish_snapshots(spark, wh.states, snaps)
-    load.replay_from_day(spark, feeds, wh, "2023-02-01")
-    assert tables.newest_snapshot(spark, wh.states, "purchase").state_date == dt.date(2023, 1, 20)
+    load.replay_from_day(spark, feeds, wh, "2023-04-25")
+    assert tables.newest_snapshot(spark, wh.states, "purchase").state_date == dt.date(2023, 4, 10)
 
 
 def test_gate_failure_leaves_the_previous_state_published(spark, scratch):
     feeds = _feeds(spark)
-    good = backfill_versions(feeds.purchases, feeds.items, feeds.extras).where("transaction_date < '2023-02-10'")
-    faulty = good.withColumn("gmv_amount", F.when(F.col("purchase_id") == 55, F.lit(None)).otherwise(F.col("gmv_amount")))
+    good = backfill_versions(feeds.purchases, feeds.items, feeds.extras).where("transaction_date < '2023-05-15'")
+    faulty = good.withColumn("gmv_amount", F.when(F.col("purchase_id") == 202, F.lit(None)).otherwise(F.col("gmv_amount")))
     wh = load.Warehouse(str(scratch / "bad"))
-    gate, passed = load.gated_daily_load(spark, feeds, wh, "2023-02-10", history=faulty)
+    gate, passed = load.gated_daily_load(spark, feeds, wh, "2023-05-15", history=faulty)
     assert not passed
     assert {r.check for r in gate.collect() if not r.ok} >= {"dq_amount_valid", "gate"}
     assert tables.newest_snapshot(spark, wh.states, "purchase") is None
     assert tables.marked_days(spark, wh.loaded) == []
     wh2 = load.Warehouse(str(scratch / "good"))
-    gate, passed = load.gated_daily_load(spark, feeds, wh2, "2023-02-10", history=good)
-    assert passed and tables.newest_snapshot(spark, wh2.states, "purchase").state_date == dt.date(2023, 2, 10)
-    assert tables.marked_days(spark, wh2.loaded) == [dt.date(2023, 2, 10)]
+    gate, passed = load.gated_daily_load(spark, feeds, wh2, "2023-05-15", history=good)
+    assert passed and tables.newest_snapshot(spark, wh2.states, "purchase").state_date == dt.date(2023, 5, 15)
+    assert tables.marked_days(spark, wh2.loaded) == [dt.date(2023, 5, 15)]
 
 
 def test_reprocessing_checks_hold(spark, scratch):
     feeds = _feeds(spark)
     history = backfill_versions(feeds.purchases, feeds.items, feeds.extras)
-    assert checks.check_no_future_leak(spark, feeds, history, "2023-02-05", str(scratch / "leak")).first().ok
-    assert checks.check_replay_idempotent(spark, feeds, "2023-02-01", str(scratch / "replay")).first().ok
+    assert checks.check_no_future_leak(spark, feeds, history, "2023-05-02", str(scratch / "leak")).first().ok
+    assert checks.check_replay_idempotent(spark, feeds, "2023-04-25", str(scratch / "replay")).first().ok
     assert checks.check_rebuild_deterministic(spark, feeds, str(scratch / "rebuild")).first().ok
 
 
@@ -157,13 +156,26 @@ def test_landing_keeps_every_row_and_replaces_only_rewritten_days(spark, scratch
     per_feed = {}
     for r in counts.collect():
         per_feed[r.feed] = per_feed.get(r.feed, 0) + r.rows
-    assert per_feed == {"purchase": 7, "product_item": 4, "purchase_extra_info": 4}
+    assert per_feed == {"purchase": 6, "product_item": 4, "purchase_extra_info": 4}
     path = str(scratch / "purchase")
     before = _files(Path(path))
-    one_day = feeds.purchases.where("transaction_date = '2023-02-05'")
+    one_day = feeds.purchases.where("transaction_date = '2023-05-02'")
     tables.land_change_feed(one_day, PURCHASE_FEED, path)
     after = _files(Path(path))
-    assert {k: v for k, v in before.items() if "2023-02-05" not in k} == \
-           {k: v for k, v in after.items() if "2023-02-05" not in k}
+    assert {k: v for k, v in before.items() if "2023-05-02" not in k} == \
+           {k: v for k, v in after.items() if "2023-05-02" not in k}
     landed = tables.read_landed_feed(spark, PURCHASE_FEED, path)
     assert landed.count() == 7 and landed.schema == PURCHASE_FEED.schema
+
+
+def test_a_second_backfill_leaves_nothing_of_the_first(spark, scratch):
+    feeds = _feeds(spark)
+    wh = load.Warehouse(str(scratch))
+    load.backfill_history(spark, feeds, wh)
+    load.refresh_feed_state(spark, feeds, wh, "2023-05-02")
+    changed = load.Feeds(feeds.purchases.where("transaction_date != '2023-05-02'"), feeds.items, feeds.extras)
+    stored, written = load.backfill_history(spark, changed, wh)
+    assert stored.count() == written == 9
+    assert symmetric_difference_count(stored, backfill_versions(
+        changed.purchases, changed.items, changed.extras)).first()[0] == 0
+    assert tables.newest_snapshot(spark, wh.states, "purchase") is None
