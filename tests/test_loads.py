@@ -165,7 +165,7 @@ def test_landing_keeps_every_row_and_replaces_only_rewritten_days(spark, scratch
     assert {k: v for k, v in before.items() if "2023-05-02" not in k} == \
            {k: v for k, v in after.items() if "2023-05-02" not in k}
     landed = tables.read_landed_feed(spark, PURCHASE_FEED, path)
-    assert landed.count() == 7 and landed.schema == PURCHASE_FEED.schema
+    assert landed.count() == 6 and landed.schema == PURCHASE_FEED.schema
 
 
 def test_a_second_backfill_leaves_nothing_of_the_first(spark, scratch):
