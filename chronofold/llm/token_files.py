@@ -72,7 +72,7 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _encode_together(self, words: list[bytes]) -> None:
         """Encode words in one text, which costs less than one by one, and cut its ids at the separators."""
