@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 NULL_TEXT = "<null>"
 _MICROS_PER_DAY = 86_400_000_000
+# Rows without a join key match nothing; they are spread over so many salts.
+NULL_KEY_SALTS = 1000
 
 
 def col(c: str | Column) -> Column:
@@ -83,7 +85,7 @@ def salt_hot_keys(big: DataFrame, big_key: str, spread_by: str, small: DataFrame
     Keys with more than ``hot_rows`` rows on the big side get ``ceil(n / hot_rows)``
     salts: each big row takes one by hashing ``spread_by``, and the small side's
     rows of that key are copied to every salt. Both sides gain ``_salt``; join on
-    the key and ``_salt``. At most ``rows / hot_rows`` keys can be hot, which bounds
+    the key and ``_salt``. Rows without a key match nothing and are spread evenly. At most ``rows / hot_rows`` keys can be hot, which bounds
     the broadcast list of them; other keys keep salt 0 and are not copied.
     """
     hot = F.broadcast(
@@ -91,7 +93,8 @@ def salt_hot_keys(big: DataFrame, big_key: str, spread_by: str, small: DataFrame
         .where(F.col("_n") > hot_rows)
         .select(F.col(big_key).alias("_hot"), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")))
     salted_big = (big.join(hot, F.col(big_key) == F.col("_hot"), "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                  .withColumn("_salt", F.when(F.col(big_key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SALTS)).cast("int"))
+                              .when(F.col("_salts").isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64(spread_by), F.col("_salts")).cast("int")))
                   .drop("_hot", "_salts"))
     salted_small = (small.join(hot, F.col(small_key) == F.col("_hot"), "left")

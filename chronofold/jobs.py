@@ -47,6 +47,7 @@ QUARTER_END = dt.date(2023, 3, 31)
 SAVED_STATE_DAY = dt.date(2023, 1, 15)
 AUDIT_CUTOFF = dt.date(2023, 1, 15)
 FEED_AUDIT_CUTOFF = dt.date(2023, 1, 31)
+SNAPSHOT_DAYS = (dt.date(2023, 1, 10), dt.date(2023, 1, 15), dt.date(2023, 1, 20))
 PERIOD_CUTOFFS = (dt.date(2023, 1, 10), dt.date(2023, 1, 20), dt.date(2023, 1, 31))
 PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 1, 15))
 
@@ -177,8 +178,8 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_history_item_mode(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history with items joined by item key, written by day."""
-    wh = load.Warehouse(_scratch(spark, "backfill-item-mode"))
-    rows, _ = load.backfill_history(spark, _feeds(spark, folder), wh, item_key="prod_item_id")
+    wh = load.Warehouse(_scratch(spark, "backfill-item-mode"), item_key="prod_item_id")
+    rows, _ = load.backfill_history(spark, _feeds(spark, folder), wh)
     return rows
 
 
@@ -204,6 +205,42 @@ def daily_load(spark: SparkSession, folder: str, day: dt.date = NEXT_MONTH_DAY)
     return rows
 
 
+def daily_load_item_mode(spark: SparkSession, folder: str, day: dt.date = NEXT_MONTH_DAY) -> DataFrame:
+    """Load one day as :func:`daily_load` does, with items joined by item key."""
+    wh = load.Warehouse(_scratch(spark, "daily-load-item-mode"), item_key="prod_item_id")
+    rows, written = load.daily_load(spark, _feeds(spark, folder), wh, day, history=_history(spark, folder))
+    log.info("%s rows written for %s", written, day)
+    return rows
+
+
+def gated_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all ingestion days in order behind the gate, up to the first that fails."""
+    outcome = load.gated_catch_up(spark, _feeds(spark, folder), load.Warehouse(_scratch(spark, "catch-up")))
+    for r in outcome.where("status = 'rejected'").collect():
+        log.error("%s was rejected: %s", r.day, ", ".join(r.failed_checks))
+    return outcome
+
+
+def retire_state_snapshots(spark: SparkSession, folder: str, days: tuple[dt.date, ...] = SNAPSHOT_DAYS) -> DataFrame:
+    """Refresh the feed states day by day and delete the snapshots replaced on the way."""
+    return load.retire_state_snapshots(spark, _feeds(spark, folder), load.Warehouse(_scratch(spark, "retired")), days)
+
+
+def version_state_as_of(spark: SparkSession, folder: str, day: dt.date = BATCH_DAY,
+                        saved_day: dt.date = SAVED_STATE_DAY) -> DataFrame:
+    """Each purchase's latest stored version at a day, carried forward from an earlier snapshot."""
+    wh, history = load.Warehouse(_scratch(spark, "version-state")), _history(spark, folder)
+    load.refresh_version_state(spark, wh, saved_day, history)
+    return load.refresh_version_state(spark, wh, day, history)
+
+
+def convert_table_format(spark: SparkSession, folder: str, fmt: str = "orc") -> DataFrame:
+    """Write the stored history in another format, partitioned by day, and read it back."""
+    history, path = _history(spark, folder), _scratch(spark, f"history-{fmt}")
+    write_history_days(spark, history, path, fmt=fmt)
+    return scan_table(spark, path, history.schema, fmt).select(*HISTORY_COLUMNS)
+
+
 def gated_daily_load(spark: SparkSession, folder: str, day: dt.date = NEXT_MONTH_DAY) -> DataFrame:
     wh = load.Warehouse(_scratch(spark, "gated-load"))
     gate, _ = load.gated_daily_load(spark, _feeds(spark, folder), wh, day, history=_history(spark, folder))

@@ -94,6 +94,14 @@ def affected_keys(purchases: DataFrame, items: DataFrame, extras: DataFrame, day
     return reduce(DataFrame.union, parts).distinct()
 
 
+def affected_by_item(purchases: DataFrame, items: DataFrame, extras: DataFrame, header_state: DataFrame,
+                     day: DateLike) -> DataFrame:
+    """Purchases touched on ``day`` when items are joined by item key: by their own header or
+    extra info, or by an item that their header in ``header_state`` points at."""
+    own = affected_keys(purchases, items.where(F.lit(False)), extras, day)
+    return own.union(resolve_item_keys(header_state, items, day).select("purchase_id")).distinct()
+
+
 def resolve_item_keys(header_state: DataFrame, items: DataFrame, day: DateLike,
                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Map the items changed on ``day`` to every purchase whose header points at them.

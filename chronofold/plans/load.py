@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -19,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.operators.facts import assemble_candidates
-from chronofold.operators.quality import GateThresholds, quality_gate
-from chronofold.operators.state import affected_keys, fold_state, state_as_of
-from chronofold.operators.versions import backfill_versions, new_versions, replay_versions, touched_since
+from chronofold.operators.quality import BLOCKING_CHECKS, GateThresholds, QualityGateFailed, quality_gate
+from chronofold.operators.state import affected_by_item, affected_keys, fold_state, ingestion_days, state_as_of
+from chronofold.operators.versions import backfill_versions, latest_versions, new_versions, replay_versions, touched_since
 from chronofold.sources.tables import (
     Snapshot,
     as_date,
+    clear_day,
     discard_snapshots_from,
     land_change_feed,
     mark_days,
+    marked_days,
     newest_snapshot,
     path_exists,
     publish_snapshots,
@@ -35,14 +38,26 @@ from chronofold.sources.tables import (
     read_landed_feed,
     read_snapshot,
     remove_own_folder,
+    remove_replaced_snapshots,
     scan_table,
     write_history_day,
     write_history_days,
     write_state_snapshot,
 )
-from chronofold.spec import EXTRA_INFO_FEED, GMV_FEEDS, HISTORY_SCHEMA, ITEM_FEED, PURCHASE_FEED, FeedSpec
+from chronofold.spec import (
+    EXTRA_INFO_FEED,
+    GMV_FEEDS,
+    HISTORY_SCHEMA,
+    ITEM_FEED,
+    ITEM_FEED_BY_ITEM,
+    PURCHASE_FEED,
+    VERSION_STATE,
+    FeedSpec,
+)
 
 DateLike = dt.date | str
+#: Every kind of state snapshot that a warehouse may hold.
+STATE_NAMES = [s.name for s in (*GMV_FEEDS, ITEM_FEED_BY_ITEM, VERSION_STATE)]
 
 
 @dataclass(frozen=True)
@@ -64,8 +79,9 @@ class Feeds:
         """Feeds landed by :func:`land_change_feeds`, read with their declared schemas."""
         return cls(*[read_landed_feed(spark, s, f"{root.rstrip('/')}/{s.name}") for s in GMV_FEEDS])
 
-    def by_spec(self) -> list[tuple[DataFrame, FeedSpec]]:
-        return [(self.purchases, PURCHASE_FEED), (self.items, ITEM_FEED), (self.extras, EXTRA_INFO_FEED)]
+    def by_spec(self, item_key: str = "purchase_id") -> list[tuple[DataFrame, FeedSpec]]:
+        items = ITEM_FEED if item_key == "purchase_id" else ITEM_FEED_BY_ITEM
+        return [(self.purchases, PURCHASE_FEED), (self.items, items), (self.extras, EXTRA_INFO_FEED)]
 
     def of_purchases(self, keys: DataFrame) -> "Feeds":
         """Only the rows of the purchases in ``keys``, cut before anything is ranked or joined."""
@@ -79,17 +95,26 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the history and the feed states live."""
+    """Where the history and the feed states live, and how its facts are made and stored.
+
+    ``item_key`` says how a purchase finds its item: by ``purchase_id``, or by the
+    ``prod_item_id`` in its header. Backfills, loads and replays of a warehouse all follow it.
+    ``fmt`` is the file format of the history.
+    """
 
     root: str
+    item_key: str = "purchase_id"
+    fmt: str = "parquet"
     history: str = field(init=False)
     states: str = field(init=False)
     loaded: str = field(init=False)
+    rejected: str = field(init=False)
 
     def __post_init__(self):
         object.__setattr__(self, "history", f"{self.root.rstrip('/')}/history")
         object.__setattr__(self, "states", f"{self.root.rstrip('/')}/state")
         object.__setattr__(self, "loaded", f"{self.root.rstrip('/')}/_loaded_days")
+        object.__setattr__(self, "rejected", f"{self.root.rstrip('/')}/_rejected_days")
 
 
 @dataclass
@@ -144,9 +169,9 @@ def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: D
     # The three feeds are independent, so their snapshots are written as
     # concurrent Spark jobs from driver threads.
     with ThreadPoolExecutor(max_workers=len(GMV_FEEDS)) as pool:
-        done = list(pool.map(lambda pair: refresh(*pair), feeds.by_spec()))
+        done = list(pool.map(lambda pair: refresh(*pair), feeds.by_spec(wh.item_key)))
     states, snaps, modes = {}, [], {}
-    for (_, spec), (snap, mode) in zip(feeds.by_spec(), done):
+    for (_, spec), (snap, mode) in zip(feeds.by_spec(wh.item_key), done):
         snaps.append(snap)
         modes[spec.name] = mode
         states[spec.name] = read_snapshot(spark, snap, spec)
@@ -155,7 +180,7 @@ def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: D
 
 def feed_state_summary(spark: SparkSession, snapshots: list[Snapshot]) -> DataFrame:
     """One row per feed: ``(feed, state_date, keys)`` counted from the written snapshot."""
-    specs = {s.name: s for s in GMV_FEEDS}
+    specs = {s.name: s for s in (*GMV_FEEDS, ITEM_FEED_BY_ITEM)}
     parts = [read_snapshot(spark, s, specs[s.feed]).agg(F.count(F.lit(1)).alias("keys"))
              .select(F.lit(s.feed).alias("feed"), F.lit(s.state_date).alias("state_date"), "keys")
              for s in snapshots]
@@ -185,16 +210,20 @@ def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
     """
     d = as_date(day)
     states, snaps, modes = refresh_feed_states(spark, feeds, wh, d)
+    header_state = states[PURCHASE_FEED.name]
     # The day's touched keys feed both the candidates and the anchor lookup; they
     # are kept for the length of this load instead of being recomputed per use.
-    affected = affected_keys(feeds.purchases, feeds.items, feeds.extras, d).persist(StorageLevel.MEMORY_AND_DISK)
+    if wh.item_key == "purchase_id":
+        affected = affected_keys(feeds.purchases, feeds.items, feeds.extras, d)
+    else:
+        affected = affected_by_item(feeds.purchases, feeds.items, feeds.extras, header_state, d)
+    affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        candidates = assemble_candidates(states[PURCHASE_FEED.name], states[ITEM_FEED.name],
-                                         states[EXTRA_INFO_FEED.name], affected)
-        stored = history if history is not None else read_history(spark, wh.history)
+        candidates = assemble_candidates(*states.values(), affected, wh.item_key)
+        stored = history if history is not None else _versions_before(spark, wh, d)
         # The day's folder is replaced while earlier days are read: the partition filter
         # keeps the two apart, so no staging copy is needed.
-        written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d)
+        written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d, wh.fmt)
     finally:
         affected.unpersist()
     return DayLoad(d, written, snaps, modes)
@@ -213,8 +242,61 @@ def daily_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
     return day_rows(spark, wh, result.day), result.rows_written
 
 
+def _stored(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_history(spark, wh.history, fmt=wh.fmt)
+
+
+def _versions_before(spark: SparkSession, wh: Warehouse, day: dt.date) -> DataFrame:
+    """Stored versions that hold each purchase's latest one before ``day``: the newest snapshot of
+    latest versions and the days since, or the whole history. Snapshots from ``day`` on are
+    retired, as the load is about to change what they say."""
+    if path_exists(spark, f"{wh.states}/{VERSION_STATE.name}"):
+        discard_snapshots_from(spark, wh.states, [VERSION_STATE.name], day)
+    snapshot, history = newest_snapshot(spark, wh.states, VERSION_STATE.name), _stored(spark, wh)
+    if snapshot is None:
+        return history
+    later = history.where(F.col("transaction_date") > F.lit(snapshot.state_date))
+    return read_snapshot(spark, snapshot, VERSION_STATE).unionByName(later)
+
+
+def refresh_version_state(spark: SparkSession, wh: Warehouse, day: DateLike, history: DataFrame | None = None) -> DataFrame:
+    """Bring the snapshot of each purchase's latest version to the end of ``day`` and publish it.
+
+    The newest snapshot before ``day`` is carried forward with the versions stored since; without
+    one, the whole history up to ``day`` is ranked. Returns the snapshot's rows with ``state_date``.
+    """
+    d = as_date(day)
+    rows = (history if history is not None else _stored(spark, wh)).where(F.col("transaction_date") <= F.lit(d))
+    newest = newest_snapshot(spark, wh.states, VERSION_STATE.name)
+    if newest is not None and newest.state_date < d:
+        rows = read_snapshot(spark, newest, VERSION_STATE).unionByName(
+            rows.where(F.col("transaction_date") > F.lit(newest.state_date)).select(*VERSION_STATE.columns))
+    snapshot = write_state_snapshot(latest_versions(rows), VERSION_STATE, wh.states, d)
+    publish_snapshots(spark, wh.states, [snapshot])
+    return read_snapshot(spark, snapshot, VERSION_STATE).withColumn("state_date", F.lit(d))
+
+
+def retire_state_snapshots(spark: SparkSession, feeds: Feeds, wh: Warehouse, days: Sequence[DateLike]) -> DataFrame:
+    """Bring the feed states to each of ``days`` in rising order, then delete the snapshots that
+    newer ones have replaced.
+
+    One row per feed and day: ``feed``, ``state_date``, ``keys`` (rows that the day's snapshot
+    held) and ``kept`` (whether it can still be read).
+    """
+    made = []
+    for day in days:
+        _, snapshots, _ = refresh_feed_states(spark, feeds, wh, day)
+        publish_snapshots(spark, wh.states, snapshots)
+        keys = {r.feed: r["keys"] for r in feed_state_summary(spark, snapshots).collect()}
+        made += [(s, keys[s.feed]) for s in snapshots]
+    for name in {s.feed for s, _ in made}:
+        remove_replaced_snapshots(spark, wh.states, name)
+    return spark.createDataFrame([(s.feed, s.state_date, n, path_exists(spark, s.path)) for s, n in made],
+                                 "feed string, state_date date, keys bigint, kept boolean")
+
+
 def day_rows(spark: SparkSession, wh: Warehouse, day: DateLike) -> DataFrame:
-    return read_history(spark, wh.history).where(F.col("transaction_date") == F.lit(as_date(day)))
+    return _stored(spark, wh).where(F.col("transaction_date") == F.lit(as_date(day)))
 
 
 def gated_daily_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
@@ -223,20 +305,135 @@ def gated_daily_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: Date
     """Load a day, gate the resulting history, and publish only when it passes.
 
     The gate runs on the stored history including the new day. On a blocking
-    failure the day's partition stays written for inspection, but the feed states
-    are not published and the day is not marked loaded, so the previous published
-    state stays current. Returns the gate's rows (materialised) and the verdict.
+    failure the day's rows leave the history again, its gate report is stored, the feed
+    states are not published and the day is not marked loaded, so the previous published
+    state stays current. Until a rejected day passes, later days raise
+    :class:`QualityGateFailed`. Returns the gate's rows (materialised) and the verdict.
     """
+    standing = [x for x in rejected_days(spark, wh) if x < as_date(day)]
+    if standing:
+        raise QualityGateFailed(f"{day} is refused until {standing[0]} passes its gate")
+    outcome = _gated_load(spark, feeds, wh, day, history, limits)
+    return spark.createDataFrame(outcome.gate, GATE_SCHEMA), outcome.passed
+
+
+@dataclass(frozen=True)
+class GatedDay:
+    """A loaded day's gate rows and how many versions it had."""
+
+    gate: list
+    versions: int
+
+    @property
+    def failed(self) -> list[str]:
+        """The blocking checks that failed, in the gate's order."""
+        return [r["check"] for r in self.gate if r["check"] in BLOCKING_CHECKS and not r["ok"]]
+
+    @property
+    def passed(self) -> bool:
+        return not self.failed
+
+
+GATE_SCHEMA = "check string, severity string, violations bigint, ok boolean"
+
+
+def _gated_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike, history: DataFrame | None,
+                limits: GateThresholds) -> GatedDay:
     result = load_day(spark, feeds, wh, day, history)
-    stored = history if history is not None else read_history(spark, wh.history)
+    stored = history if history is not None else _stored(spark, wh)
     with_day = (stored.where(F.col("transaction_date") != F.lit(result.day))
                 .unionByName(day_rows(spark, wh, result.day)))
-    gate_rows = quality_gate(with_day, result.day, limits).collect()
-    passed = any(r["check"] == "gate" and r["ok"] for r in gate_rows)
-    if passed:
+    outcome = GatedDay(quality_gate(with_day, result.day, limits).collect(), result.rows_written)
+    if outcome.passed:
         publish_snapshots(spark, wh.states, result.snapshots)
         mark_loaded(spark, wh, result.day)
-    return spark.createDataFrame(gate_rows, "check string, severity string, violations bigint, ok boolean"), passed
+    else:
+        _reject(spark, wh, result.day, outcome)
+        clear_day(spark, wh.history, result.day, wh.fmt)
+    return outcome
+
+
+def _reject(spark: SparkSession, wh: Warehouse, day: dt.date, outcome: GatedDay) -> None:
+    """Store a failed day's gate report and record that the day stands rejected."""
+    spark.createDataFrame(outcome.gate, GATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(_report_folder(wh, day))
+    mark_days(spark, wh.rejected, [day])
+
+
+def _report_folder(wh: Warehouse, day: DateLike) -> str:
+    return f"{wh.root.rstrip('/')}/gate_reports/day={as_date(day).isoformat()}"
+
+
+def gate_report(spark: SparkSession, wh: Warehouse, day: DateLike) -> DataFrame:
+    """The stored gate rows of a day that was rejected."""
+    return scan_table(spark, _report_folder(wh, day))
+
+
+def rejected_days(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
+    """Days that failed their gate and have not passed it since."""
+    return sorted(set(marked_days(spark, wh.rejected)) - set(marked_days(spark, wh.loaded)))
+
+
+def gated_catch_up(spark: SparkSession, feeds: Feeds, wh: Warehouse,
+                   limits: GateThresholds = GateThresholds()) -> DataFrame:
+    """Load every ingestion day after the last published one, each behind its gate.
+
+    The first day that fails is rejected and ends the run; later days are refused. A run on
+    mended feeds takes up at the rejected day. One row per ingestion day: ``day``, ``status``,
+    ``versions`` and ``failed_checks``.
+
+    The open days' versions come from one plan, which gives the rows of loading them one by
+    one. A row that breaks a blocking rule stays broken on later days, so the first failing day is
+    found by halving: a few gate runs serve any number of days.
+    """
+    counted = _stored(spark, wh).groupBy("transaction_date").count()
+    versions = {r["transaction_date"]: r["count"] for r in counted.collect()}
+    days, published = [r.day for r in ingestion_days(feeds.by_spec()).collect()], marked_days(spark, wh.loaded)
+    late = [d for d in days if published and d < published[-1] and d not in published]
+    if late:
+        raise ValueError(f"{late[0]} landed after later days were published: replay from that day first")
+    waiting = [d for d in days if not published or d > published[-1]]
+    good, gate = waiting, GatedDay([], 0)
+    if waiting:
+        staging = _staging_folder(wh, "catch-up")
+        before = _stored(spark, wh).where(F.col("transaction_date") < F.lit(waiting[0]))
+        staged = _stage(spark, replay_versions(feeds.purchases, feeds.items, feeds.extras, before, waiting[0],
+                                               item_key=wh.item_key), staging)
+        versions |= {r["transaction_date"]: r["count"] for r in staged.groupBy("transaction_date").count().collect()}
+        whole = before.unionByName(staged)
+
+        def gated(day: dt.date) -> GatedDay:
+            known = whole.where(F.col("transaction_date") <= F.lit(day))
+            return GatedDay(quality_gate(known, day, limits).collect(), versions.get(day, 0))
+
+        gate, passes, fails = gated(waiting[-1]), 0, len(waiting) - 1
+        if not gate.passed:
+            while passes < fails:
+                middle = (passes + fails) // 2
+                tried = gated(waiting[middle])
+                if tried.passed:
+                    passes = middle + 1
+                else:
+                    gate, fails = tried, middle
+            good = waiting[:fails]
+        if good:
+            write_history_days(spark, staged.where(F.col("transaction_date") <= F.lit(good[-1])), wh.history, waiting[0], wh.fmt)
+            publish_snapshots(spark, wh.states, refresh_feed_states(spark, feeds, wh, good[-1])[1])
+            mark_days(spark, wh.loaded, good)
+        if not gate.passed:
+            _reject(spark, wh, waiting[len(good)], gate)
+        remove_own_folder(spark, staging)
+    done = {*published, *good}
+    rejected = None if gate.passed else waiting[len(good)]
+    rows = [(d, "published", versions.get(d, 0), []) if d in done
+            else (d, "rejected", gate.versions, gate.failed) if d == rejected else (d, "refused", None, None) for d in days]
+    return spark.createDataFrame(rows, "day date, status string, versions bigint, failed_checks array<string>")
+
+
+def require_published(outcome: DataFrame) -> None:
+    """Raise :class:`QualityGateFailed` when a catch-up rejected a day; schedulers call this last."""
+    rejected = outcome.where("status = 'rejected'").first()
+    if rejected is not None:
+        raise QualityGateFailed(f"{rejected.day} failed {', '.join(rejected.failed_checks)}; later days are refused")
 
 
 def mark_loaded(spark: SparkSession, wh: Warehouse, day: DateLike) -> None:
@@ -246,18 +443,17 @@ def mark_loaded(spark: SparkSession, wh: Warehouse, day: DateLike) -> None:
 
 # --------------------------------------------------------------------------- backfill and replay
 
-def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse,
-                     item_key: str = "purchase_id") -> tuple[DataFrame, int]:
+def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse) -> tuple[DataFrame, int]:
     """Build the whole history from the feeds in one plan and write it partitioned
     by ingestion day; returns the stored rows and the count written.
 
     A stored history is replaced as a whole: days that no longer get rows are emptied, and
     feed-state snapshots are retired, as the feeds behind them may have changed."""
-    rows = backfill_versions(feeds.purchases, feeds.items, feeds.extras, item_key)
-    n, _ = write_history_days(spark, rows, wh.history, clear_from=dt.date.min)
+    rows = backfill_versions(feeds.purchases, feeds.items, feeds.extras, wh.item_key)
+    n, _ = write_history_days(spark, rows, wh.history, dt.date.min, wh.fmt)
     if path_exists(spark, wh.states):
-        discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], dt.date.min)
-    return read_history(spark, wh.history), n
+        discard_snapshots_from(spark, wh.states, STATE_NAMES, dt.date.min)
+    return _stored(spark, wh), n
 
 
 def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: DateLike,
@@ -271,18 +467,18 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
     behind them may have changed.
     """
     s = as_date(start)
-    stored = history if history is not None else read_history(spark, wh.history)
-    touched = touched_since(feeds.purchases, feeds.items, feeds.extras, s).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = history if history is not None else _stored(spark, wh)
+    touched = touched_since(feeds.purchases, feeds.items, feeds.extras, s, wh.item_key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s, touched)
+        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s, touched, wh.item_key)
         staging = _staging_folder(wh, f"replay-{s.isoformat()}")
         staged = _stage(spark, rows, staging)
     finally:
         touched.unpersist()
-    n, _ = write_history_days(spark, staged, wh.history, clear_from=s)
+    n, _ = write_history_days(spark, staged, wh.history, s, wh.fmt)
     remove_own_folder(spark, staging)
-    discard_snapshots_from(spark, wh.states, [spec.name for spec in GMV_FEEDS], s)
-    return read_history(spark, wh.history).where(F.col("transaction_date") >= F.lit(s)), n
+    discard_snapshots_from(spark, wh.states, STATE_NAMES, s)
+    return _stored(spark, wh).where(F.col("transaction_date") >= F.lit(s)), n
 
 
 def _staging_folder(wh: Warehouse, label: str) -> str:

@@ -98,9 +98,10 @@ def scan_optional_table(spark: SparkSession, path: str, schema: T.StructType,
     return spark.createDataFrame([], schema)
 
 
-def read_history(spark: SparkSession, path: str, schema: T.StructType = HISTORY_SCHEMA) -> DataFrame:
+def read_history(spark: SparkSession, path: str, schema: T.StructType = HISTORY_SCHEMA,
+                 fmt: str = "parquet") -> DataFrame:
     """The day-partitioned history with its contract schema; empty if absent."""
-    df = scan_optional_table(spark, path, schema)
+    df = scan_optional_table(spark, path, schema, fmt)
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -140,7 +141,7 @@ def _ordered_for_write(df: DataFrame) -> DataFrame:
 
 
 def write_history_days(spark: SparkSession, df: DataFrame, path: str,
-                       clear_from: DateLike | None = None) -> tuple[int, list[dt.date]]:
+                       clear_from: DateLike | None = None, fmt: str = "parquet") -> tuple[int, list[dt.date]]:
     """Replace the history's day partitions present in ``df``; every other day is
     left untouched. With ``clear_from``, stored days on or after it that get no
     rows are emptied. Returns the rows written and their days.
@@ -156,30 +157,30 @@ def write_history_days(spark: SparkSession, df: DataFrame, path: str,
         obs, F.count(F.lit(1)).alias("rows"), F.collect_set("transaction_date").alias("days"))
     (observed
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("transaction_date").parquet(path))
+     .partitionBy("transaction_date").format(fmt).save(path))
     metrics = obs.get
     written = sorted(as_date(d) for d in (metrics.get("days") or []))
     if clear_from is not None:
         for d in list_partition_days(spark, path, "transaction_date"):
             if d >= as_date(clear_from) and d not in written:
-                clear_day(spark, path, d)
+                clear_day(spark, path, d, fmt)
     return int(metrics.get("rows") or 0), written
 
 
-def write_history_day(spark: SparkSession, df: DataFrame, path: str, day: DateLike) -> int:
+def write_history_day(spark: SparkSession, df: DataFrame, path: str, day: DateLike, fmt: str = "parquet") -> int:
     """Replace exactly one day's partition with ``df`` (which may be empty) and
     return the number of rows written, observed during the write."""
     obs = Observation("day_write")
     body = df.select(*[c for c in HISTORY_SCHEMA.fieldNames() if c != "transaction_date"])
     (body.observe(obs, F.count(F.lit(1)).alias("rows")).sortWithinPartitions("purchase_id")
-     .write.mode("overwrite").parquet(day_folder(path, day)))
+     .write.mode("overwrite").format(fmt).save(day_folder(path, day)))
     return int(obs.get.get("rows") or 0)
 
 
-def clear_day(spark: SparkSession, path: str, day: DateLike) -> None:
+def clear_day(spark: SparkSession, path: str, day: DateLike, fmt: str = "parquet") -> None:
     """Empty one day's partition by overwriting it with no rows."""
     schema = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "transaction_date"])
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(day_folder(path, day))
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").format(fmt).save(day_folder(path, day))
 
 
 def day_folder(path: str, day: DateLike, column: str = "transaction_date") -> str:
@@ -207,12 +208,17 @@ class Snapshot:
     path: str
 
 
+#: Snapshot folders that this process wrote; only these may be removed again.
+_written_here: set[str] = set()
+
+
 def write_state_snapshot(state: DataFrame, spec: FeedSpec, state_root: str, day: DateLike) -> Snapshot:
     """Write a feed state to a fresh snapshot folder. It is not readable as the
     current state until :func:`publish_snapshots` records it."""
     run = uuid.uuid4().hex[:12]
     folder = f"{_snapshot_folder(state_root, spec.name, as_date(day))}/run={run}"
     state.select(*spec.columns).write.mode("errorifexists").parquet(folder)
+    _written_here.add(folder)
     return Snapshot(spec.name, as_date(day), folder)
 
 
@@ -258,13 +264,35 @@ def newest_snapshot(spark: SparkSession, state_root: str, feed: str) -> Snapshot
     marks = _markers(spark, state_root, feed)
     discards = [(dt.date.fromisoformat(m[1]), int(m[2])) for m in marks if m[0] == "discard"]
     live = [(dt.date.fromisoformat(m[1]), int(m[2]), m[3]) for m in marks if m[0] == "publish"]
-    live = [x for x in live if not any(x[0] >= d and s > x[1] for d, s in discards)]
+    removed = {m[3] for m in marks if m[0] == "remove"}
+    live = [x for x in live if x[2] not in removed and not any(x[0] >= d and s > x[1] for d, s in discards)]
     if not live:
         return None
     day, _, run = max(live)
     return Snapshot(feed, day, f"{_snapshot_folder(state_root, feed, day)}/run={run}")
 
 
+def remove_replaced_snapshots(spark: SparkSession, state_root: str, feed: str) -> list[Snapshot]:
+    """Delete a feed's published snapshots that a newer published one has replaced.
+
+    Only snapshots that this process wrote are deleted. Each is struck off the log first, so a
+    reader never picks a folder that is going away. Returns what was deleted.
+    """
+    current = newest_snapshot(spark, state_root, feed)
+    marks = _markers(spark, state_root, feed)
+    gone = {m[3] for m in marks if m[0] == "remove"}
+    removed = []
+    for kind, day, _, *run in marks:
+        if kind != "publish" or current is None or run[0] in gone:
+            continue
+        old = Snapshot(feed, as_date(day), f"{_snapshot_folder(state_root, feed, as_date(day))}/run={run[0]}")
+        if old.path != current.path and old.path in _written_here:
+            _touch(spark, f"{_log_folder(state_root, feed)}/remove__{day}__{time.time_ns()}__{run[0]}")
+            remove_own_folder(spark, old.path)
+            removed.append(old)
+    return removed
+
+
 def read_snapshot(spark: SparkSession, snapshot: Snapshot, spec: FeedSpec) -> DataFrame:
     return scan_table(spark, snapshot.path, spec.schema).select(*spec.columns)
 

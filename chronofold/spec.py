@@ -84,7 +84,8 @@ COST_SCHEMA = T.StructType([
 PURCHASE_FEED = FeedSpec("purchase", "purchase_id", PURCHASE_SCHEMA)
 # The item feed is keyed by purchase_id by default, or by prod_item_id in item-key mode.
 ITEM_FEED = FeedSpec("product_item", "purchase_id", ITEM_SCHEMA)
-ITEM_FEED_BY_ITEM = FeedSpec("product_item", "prod_item_id", ITEM_SCHEMA)
+# The two states have names of their own, so that a warehouse never continues one from the other.
+ITEM_FEED_BY_ITEM = FeedSpec("product_item_by_item", "prod_item_id", ITEM_SCHEMA)
 EXTRA_INFO_FEED = FeedSpec("purchase_extra_info", "purchase_id", EXTRA_INFO_SCHEMA)
 COST_FEED = FeedSpec("transaction_cost", "purchase_id", COST_SCHEMA)
 
@@ -173,6 +174,9 @@ def history_schema(ts_type: T.DataType = T.TimestampType()) -> T.StructType:
 HISTORY_SCHEMA = history_schema()
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
+# Each purchase's latest stored version, kept as dated snapshots like the feed states.
+VERSION_STATE = FeedSpec("latest_version", "purchase_id", HISTORY_SCHEMA)
+
 # Columns of an assembled fact, in output order (payload_hash is added after them).
 FACT_COLUMNS = [
     "purchase_id", "order_date", "release_date", "gmv_date", "purchase_gross_value",

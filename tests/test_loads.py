@@ -7,15 +7,17 @@ import hashlib
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from chronofold.operators.reconcile import symmetric_difference_count
+from chronofold.operators.quality import QualityGateFailed
 from chronofold.operators.state import state_as_of
 from chronofold.operators.versions import backfill_versions
 from chronofold.plans import checks, load
 from chronofold.sources import tables
 from chronofold.spec import HISTORY_COLUMNS, PURCHASE_FEED, WALL_CLOCK_COLUMNS
-from scenario import EXTRAS, ITEMS, PURCHASES, frames
+from scenario import EXTRAS, ITEMS, PURCHASES, frames, purchase
 
 DAYS = sorted({r[-1] for r in PURCHASES} | {r[-1] for r in ITEMS} | {r[-1] for r in EXTRAS})
 COMPARED = [c for c in HISTORY_COLUMNS if c not in WALL_CLOCK_COLUMNS]
@@ -179,3 +181,63 @@ def test_a_second_backfill_leaves_nothing_of_the_first(spark, scratch):
     assert symmetric_difference_count(stored, backfill_versions(
         changed.purchases, changed.items, changed.extras)).first()[0] == 0
     assert tables.newest_snapshot(spark, wh.states, "purchase") is None
+
+
+def test_item_mode_loads_and_replays_equal_its_backfill(spark, scratch):
+    shared = [*PURCHASES, purchase(404, 34, 9, 7005, "2023-04-07", "2023-04-07", "APROVADA", "2023-04-07 08:00:00"),
+              purchase(404, 34, 10, 7005, "2023-04-07", "2023-04-07", "APROVADA", "2023-04-25 08:00:00"),
+              purchase(505, 35, None, 7005, "2023-04-07", "2023-04-07", "APROVADA", "2023-04-07 08:00:00")]
+    feeds = _feeds(spark, purchases=shared)
+    expected = backfill_versions(feeds.purchases, feeds.items, feeds.extras, "prod_item_id").persist()
+    assert [str(r.transaction_date) for r in expected.where("purchase_id = 404").orderBy("version_number").collect()] == [
+        "2023-04-07", "2023-04-20", "2023-04-25"]
+    wh = load.Warehouse(str(scratch), item_key="prod_item_id")
+    for d in sorted({*DAYS, dt.date(2023, 4, 7), dt.date(2023, 4, 25)}):
+        load.daily_load(spark, feeds, wh, d)
+    assert symmetric_difference_count(tables.read_history(spark, wh.history), expected).first()[0] == 0
+    load.replay_from_day(spark, feeds, wh, "2023-04-20")
+    assert symmetric_difference_count(tables.read_history(spark, wh.history), expected).first()[0] == 0
+
+
+def test_catch_up_stops_at_a_bad_day_and_resumes_once_it_is_mended(spark, scratch):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch))
+    bad = [r if r[1] != 202 else (*r[:5], -300.0, *r[6:]) for r in ITEMS]
+    outcome = load.gated_catch_up(spark, _feeds(spark, items=bad), wh)
+    status = {str(r.day): r.status for r in outcome.collect()}
+    assert [d for d, s in status.items() if s == "published"] == ["2023-04-03", "2023-04-05", "2023-04-06"]
+    assert status["2023-04-10"] == "rejected" and status["2023-04-20"] == "refused"
+    rejected = outcome.where("status = 'rejected'").first()
+    assert (rejected.versions, rejected.failed_checks) == (1, ["dq_amount_valid"])
+    assert load.gate_report(spark, wh, "2023-04-10").where("not ok and severity = 'BLOCKING'").count() == 2
+    with pytest.raises(QualityGateFailed):
+        load.require_published(outcome)
+    with pytest.raises(QualityGateFailed):
+        load.gated_daily_load(spark, feeds, wh, "2023-04-20")
+    assert tables.newest_snapshot(spark, wh.states, "purchase").state_date == dt.date(2023, 4, 6)
+    assert {r.status for r in load.gated_catch_up(spark, feeds, wh).collect()} == {"published"}
+    assert symmetric_difference_count(tables.read_history(spark, wh.history), backfill_versions(
+        feeds.purchases, feeds.items, feeds.extras)).first()[0] == 0
+
+
+def test_replaced_snapshots_go_and_any_day_can_still_be_refreshed(spark, scratch):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch))
+    rows = load.retire_state_snapshots(spark, feeds, wh, ["2023-04-10", "2023-05-02"]).collect()
+    assert {(str(r.state_date), r.kept) for r in rows} == {("2023-04-10", False), ("2023-05-02", True)}
+    assert tables.remove_replaced_snapshots(spark, wh.states, "purchase") == []
+    load.replay_from_day(spark, feeds, wh, "2023-04-25")
+    assert tables.newest_snapshot(spark, wh.states, "purchase") is None
+    keys = {r.feed: r["keys"] for r in load.refresh_feed_state(spark, feeds, wh, "2023-04-10").collect()}
+    assert keys["purchase"] == 2
+
+
+def test_a_load_from_the_version_snapshot_equals_one_from_the_history(spark, scratch):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch), fmt="orc")
+    stored, _ = load.backfill_history(spark, feeds, wh)
+    expected = _rows(stored)
+    for day in ("2023-04-20", "2023-05-01"):
+        state = load.refresh_version_state(spark, wh, day)
+        assert {r.purchase_id: r.version_number for r in state.collect()}[101] == 4
+    load.daily_load(spark, feeds, wh, "2023-05-02")
+    assert _rows(tables.read_history(spark, wh.history, fmt="orc")) == expected
+    load.daily_load(spark, feeds, wh, "2023-04-20")
+    assert tables.newest_snapshot(spark, wh.states, "latest_version") is None
