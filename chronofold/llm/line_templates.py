@@ -1,9 +1,12 @@
 """Drop lines that many documents share, also where numbers, names or dates in them differ.
 
 Lines go down a tree of fixed depth: first by their number of words, then by their leading
-words, with words that hold digits made alike. In each leaf, a word that enough documents
-have at the same place is part of a template; the others are variable fields. Lines of a
-template found in enough documents are dropped from all of them.
+words, with words that hold digits made alike. In each leaf, the words of a line are ordered
+by how many documents have them at the same place. Any beginning of that order that covers
+most of the line may be its template; the rarer words are variable fields. Which beginning
+it is depends on the documents' shares, so a template is found in any number of documents,
+also where every value of its fields is common. Lines of a template found in enough documents
+are dropped from all of them.
 
 Only hashes of lines are counted. Equal lines are folded into one row with their number of
 documents before templates are looked for, so a line in a third of all documents costs no
@@ -31,6 +34,8 @@ class TemplateRules:
     least_words: int = 5  # shorter lines recur by chance
     leading_words: int = 3  # depth of the tree below the number of words
     least_fixed: float = 0.6  # share of a template's words that are no variable fields
+    least_share: float = 0.5  # of the leaf's documents with a template's rarest fixed word, those it must account for
+    least_beyond: int = 2  # fixed words after the leading ones, which the whole leaf has anyway
 
 
 def _lines(text: Column) -> Column:
@@ -48,6 +53,22 @@ def _leaf(line: Column, rules: TemplateRules) -> Column:
     return F.when(n >= rules.least_words, F.xxhash64(n, _plain(F.substring_index(line, " ", rules.leading_words))))
 
 
+def _templates(rules: TemplateRules) -> Column:
+    """The templates that a line may belong to, from its ``words`` and the documents ``_with`` each:
+    for every such number, the words that at least as many documents have. ``whole`` marks the one
+    with all words that are not rare."""
+    words, n = F.col("words"), F.col("n")
+    levels = F.array_distinct(F.transform(words, lambda w: w["_with"]))
+
+    def at(level: Column) -> Column:
+        fixed = F.filter(words, lambda w: w["_with"] >= level)
+        return F.struct(level.alias("level"), (level == F.array_min(levels)).alias("whole"),
+                        F.size(F.filter(fixed, lambda w: w["place"] >= rules.leading_words)).alias("beyond"),
+                        F.transform(fixed, lambda w: F.struct(w["place"], w["word"])).alias("fixed"))
+
+    return F.filter(F.transform(levels, at), lambda t: F.size(t["fixed"]) >= rules.least_fixed * n)
+
+
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> tuple[DataFrame, DataFrame]:
     """The lines of all documents (``row_id``, ``line_no``, ``leaf``, ``line``, as hashes) and
     the ``line`` hashes that belong to recurring templates. ``docs`` needs ``row_id`` and ``text``."""
@@ -68,11 +89,17 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         "w.leaf", "w.line", "w.documents", F.split(_plain(F.get("_all", F.col("w.line_no"))), " ").alias("words"))
     words = texts.select("leaf", "line", "documents", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
     known = words.withColumn("_with", F.sum("documents").over(Window.partitionBy("leaf", "place", "word")))
-    template = known.groupBy("leaf", "line", "documents", "n").agg(F.sort_array(F.collect_list(
-        F.when(F.col("_with") >= rules.least_documents, F.struct("place", "word")))).alias("fixed"))
-    template = template.where(F.size("fixed") >= rules.least_fixed * F.col("n")).withColumn("template", F.xxhash64("leaf", "fixed"))
-    recurring = template.groupBy("template").agg(F.sum("documents").alias("_n")).where(F.col("_n") >= rules.least_documents)
-    return lines, single.union(template.join(recurring, "template").select("line")).distinct().checkpoint()
+    per_text = known.where(F.col("_with") >= rules.least_documents).groupBy("leaf", "line", "documents", "n").agg(
+        F.sort_array(F.collect_list(F.struct("place", "word", "_with"))).alias("words"))
+    template = per_text.select("leaf", "line", "documents", F.explode(_templates(rules)).alias("t")).select(
+        "line", "documents", "t.level", "t.whole", "t.beyond", F.xxhash64("leaf", "t.fixed").alias("template"))
+    # Rare words are fields in any case; common ones are where the rest of the line accounts for its words' documents.
+    recurring = template.groupBy("template").agg(
+        (F.sum(F.when(F.col("whole"), F.col("documents"))) >= rules.least_documents).alias("_rare_fields"),
+        ((F.sum("documents") >= F.greatest(F.lit(rules.least_documents), rules.least_share * F.max("level")))
+         & (F.max("beyond") >= rules.least_beyond)).alias("_any_fields")).where("_rare_fields or _any_fields")
+    found = template.join(recurring, "template").where("_any_fields or whole")
+    return lines, single.union(found.select("line")).distinct().checkpoint()
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

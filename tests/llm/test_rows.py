@@ -173,3 +173,12 @@ def test_lines_of_a_template_are_dropped(spark):
     rules = line_templates.TemplateRules(least_fixed=0.8)
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), rules).collect()}
     assert got[0].text.startswith("alpha says") and got[0].n_dropped == 1 and got[9].text is None and got[11].n_dropped == 0
+
+
+@pytest.mark.parametrize("n", [100, 10_000])
+def test_templates_of_two_word_fields_are_dropped_at_any_size(spark, n):
+    rng = np.random.default_rng(6)
+    letters = [a + b for a in "abcdefghijklmnopqr" for b in "abcdefghijklmnopqr"][:300]
+    rows = [(i, f"This story was filed by N{letters[a]} from c{letters[b]} for our readers\nown{i}") for i, (a, b) in enumerate(rng.integers(0, 300, (n, 2)))]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("n_dropped = 1 and text = concat('own', doc_id)").count() == n
