@@ -8,6 +8,10 @@ it is depends on the documents' shares, so a template is found in any number of
 also where every value of its fields is common. Lines of a template found in enough documents
 are dropped from all of them.
 
+Short lines recur by chance, so they must be in a larger share of all documents; they are
+compared whole, with words that hold digits made alike. Long lines never do, so two documents
+are enough, unless these two are copies of each other.
+
 Only hashes of lines are counted. Equal lines are folded into one row with their number of
 documents before templates are looked for, so a line in a third of all documents costs no
 more than a rare one.
@@ -31,7 +35,10 @@ class TemplateRules:
     """When lines count as one recurring template."""
 
     least_documents: int = 3
-    least_words: int = 5  # shorter lines recur by chance
+    least_words: int = 5  # shorter lines recur by chance and need a share of all documents
+    short_share: float = 0.001
+    long_words: int = 20  # lines from this length on recur from two documents on
+    copied_share: float = 0.5  # of the smaller document's words; two documents that share more are copies
     leading_words: int = 3  # depth of the tree below the number of words
     least_fixed: float = 0.6  # share of a template's words that are no variable fields
     least_share: float = 0.5  # of the leaf's documents with a template's rarest fixed word, those it must account for
@@ -47,10 +54,19 @@ def _plain(line: Column) -> Column:
     return F.regexp_replace(line, r"[^ ]*\d[^ ]*", "<*>")
 
 
-def _leaf(line: Column, rules: TemplateRules) -> Column:
-    """Hash of the line's place in the tree; null for lines that are too short. Words are told apart by blanks."""
-    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    return F.when(n >= rules.least_words, F.xxhash64(n, _plain(F.substring_index(line, " ", rules.leading_words))))
+def _n_words(text: Column) -> Column:
+    """Words are told apart by blanks."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+
+
+def _place(line: Column, rules: TemplateRules) -> Column:
+    """A line's ``leaf`` in the tree, null for short lines, and the hash ``line`` by which it is
+    counted, null for short lines without letters and digits, such as blank ones."""
+    n, plain = _n_words(line), _plain(line)
+    short = F.when(plain.rlike(r"\p{L}"), F.xxhash64(plain)).when(line.rlike(r"\p{N}"), F.xxhash64(line))
+    return F.struct(
+        F.when(n >= rules.least_words, F.xxhash64(n, _plain(F.substring_index(line, " ", rules.leading_words)))).alias("leaf"),
+        F.when(n >= rules.least_words, F.xxhash64(line)).otherwise(short).alias("line"), n.alias("n_words"))
 
 
 def _templates(rules: TemplateRules) -> Column:
@@ -69,15 +85,29 @@ def _templates(rules: TemplateRules) -> Column:
     return F.filter(F.transform(levels, at), lambda t: F.size(t["fixed"]) >= rules.least_fixed * n)
 
 
+def _shared_by_two(per_line: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The long lines that exactly two documents have which are no copies of each other."""
+    pairs = per_line.where("documents = 2").groupBy("at.row_id", "other").agg(
+        F.sum("n_words").alias("_shared"), F.min("size").alias("_smaller"),
+        F.collect_list(F.when((F.col("n_words") >= rules.long_words) & F.col("leaf").isNotNull(), F.col("line"))).alias("_long"))
+    return pairs.where(F.col("_shared") <= rules.copied_share * F.col("_smaller")).select(F.explode("_long").alias("line"))
+
+
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> tuple[DataFrame, DataFrame]:
     """The lines of all documents (``row_id``, ``line_no``, ``leaf``, ``line``, as hashes) and
-    the ``line`` hashes that belong to recurring templates. ``docs`` needs ``row_id`` and ``text``."""
-    lines = docs.select("row_id", F.posexplode(F.transform(_lines(F.col("text")), lambda x: F.struct(
-        _leaf(x, rules).alias("leaf"), F.xxhash64(x).alias("line")))).alias("line_no", "_at")).select(
-        "row_id", "line_no", "_at.*").where("leaf is not null").checkpoint()
+    the ``line`` hashes that recur. ``docs`` needs ``row_id`` and ``text``."""
+    sized = docs.select("row_id", "text", _n_words(F.replace(F.col("text"), F.lit("\n"), F.lit(" "))).alias("size"))
+    lines = sized.select("row_id", "size", F.posexplode(F.transform(
+        _lines(F.col("text")), lambda x: _place(x, rules))).alias("line_no", "_at")).select(
+        "row_id", "size", "line_no", "_at.*").where("line is not null").checkpoint()
     # Documents per line: repeats inside one document count once.
-    once = lines.groupBy("row_id", "leaf", "line").agg(F.min("line_no").alias("line_no"))
-    per_line = once.groupBy("leaf", "line").agg(F.count("*").alias("documents"), F.min(F.struct("row_id", "line_no")).alias("at"))
+    once = lines.groupBy("row_id", "leaf", "line").agg(*[F.min(c).alias(c) for c in ("line_no", "n_words", "size")])
+    every = once.groupBy("leaf", "line").agg(
+        F.count("*").alias("documents"), F.min(F.struct("row_id", "line_no")).alias("at"), F.max("row_id").alias("other"),
+        F.min("n_words").alias("n_words"), F.min("size").alias("size")).where("documents > 1 or leaf is not null").checkpoint()
+    least_short = max(rules.least_documents, rules.short_share * docs.count())
+    whole = every.where(F.col("leaf").isNull() & (F.col("documents") >= least_short)).select("line").union(_shared_by_two(every, rules))
+    per_line = every.where("leaf is not null").select("leaf", "line", "documents", "at")
     per_leaf = per_line.groupBy("leaf").agg(F.sum("documents").alias("_n"), F.count("*").alias("_kinds"))
     shared = per_line.join(per_leaf.where(F.col("_n") >= rules.least_documents), "leaf").checkpoint()
     # A leaf of one kind of line is its own template. For the others, one text of each line is fetched.
@@ -99,7 +129,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         ((F.sum("documents") >= F.greatest(F.lit(rules.least_documents), rules.least_share * F.max("level")))
          & (F.max("beyond") >= rules.least_beyond)).alias("_any_fields")).where("_rare_fields or _any_fields")
     found = template.join(recurring, "template").where("_any_fields or whole")
-    return lines, single.union(found.select("line")).distinct().checkpoint()
+    return lines, whole.union(single).union(found.select("line")).distinct().checkpoint()
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

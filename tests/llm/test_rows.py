@@ -182,3 +182,11 @@ def test_templates_of_two_word_fields_are_dropped_at_any_size(spark, n):
     rows = [(i, f"This story was filed by N{letters[a]} from c{letters[b]} for our readers\nown{i}") for i, (a, b) in enumerate(rng.integers(0, 300, (n, 2)))]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert got.where("n_dropped = 1 and text = concat('own', doc_id)").count() == n
+
+
+def test_short_lines_recur_by_share_and_long_ones_from_two_documents(spark):
+    long, copied = (" ".join(f"{w}{c}" for c in "abcdefghijklmnopqrstuvwxyz") for w in ("x", "y"))
+    texts = {i: f"All rights reserved.\n\nown{i}\n{i} comments\n}}" for i in range(5)}
+    texts |= {5: f"{long}\n" + "first " * 40, 6: "second " * 40 + f"\n{long}", 7: f"{copied}\nseven", 8: f"{copied}\neight", 9: "Twice.", 10: "Twice."}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    assert got == texts | {i: f"\nown{i}\n}}" for i in range(5)} | {5: "first " * 40, 6: "second " * 40}
