@@ -77,9 +77,13 @@ def read_benchmark(benchmark: DataFrame) -> Benchmark:
 
 
 def _numbers(text: str | None, forms: dict[str, int]) -> np.ndarray:
-    """The term number of each word, -1 for words that the benchmark lacks."""
+    """The term number of each word, -1 for words that the benchmark lacks. Words that are not
+    found as they stand are looked up without the marks around them, as items' words are."""
     own = tokens(text)
-    return np.fromiter(map(forms.get, own, repeat(-1)), np.int32, len(own))
+    found = np.fromiter(map(forms.get, own, repeat(-1)), np.int32, len(own))
+    missed = np.nonzero(found < 0)[0]
+    found[missed] = [forms.get(own[i].strip(MARKS), -1) for i in missed.tolist()]
+    return found
 
 
 def passage_terms(docs: DataFrame, bench: Benchmark, size: int) -> DataFrame:

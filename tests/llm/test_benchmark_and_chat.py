@@ -25,6 +25,15 @@ def test_benchmark_items_are_found_also_when_reworded(spark):
     assert decontamination.find_benchmark_text(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_marks_around_their_words(spark):
+    rng = np.random.default_rng(4)
+    items = [" ".join(rng.choice([f"w{i}" for i in range(3000)], 30)) for _ in range(12)]
+    marked = " ".join(("{}?", "({})", "\"{}\"", "{};")[i % 4].format(w) for i, w in enumerate(items[3].split()))
+    docs = spark.createDataFrame([(1, marked), (2, "w1 other words")], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_text(docs, bench).collect()] == [(1, 3)]
+
+
 def test_heaviest_common_subsequence():
     weight = np.array([1.0, 2.0, 4.0])
     assert decontamination.overlap(np.array([0, 1, 2]), np.array([2, 0, -1, 1]), weight) == pytest.approx(4 / 7)
