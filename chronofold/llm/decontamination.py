@@ -4,6 +4,7 @@
 2. A randomised singular value decomposition of the passages' TF-IDF rows gives a latent space.
    Every pass over the rows is a Spark job that returns sums of a bounded size.
 3. All benchmark items are compared with all passages by cosine in that space, in blocks.
+   Items that are too common for that space, as many passages hold them, are compared by words.
 4. Candidates are checked on the text: the longest common subsequence of words, weighted by
    rarity, must cover most of the item. Where it covers less, as in a paraphrase, the item's
    answer (its last words) must be there too.
@@ -37,7 +38,7 @@ class Retrieval:
     """Parameters of the search."""
 
     passage_words: int = 64
-    most_common: float = 0.02  # terms in a larger share of passages tell nothing and are left out
+    most_common: float = 0.02  # terms in a larger share of passages tell nothing in the latent space and are left out of it
     rank: int = 96
     least_cosine: float = 0.5
     least_overlap: float = 0.75  # share of the item's weight in the common subsequence
@@ -197,11 +198,31 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def common_items(bench: Benchmark, weight: np.ndarray, how: Retrieval) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items that have most of their words outside the latent space: their numbers, the least share
+    of an item's weight that one of the passages with it has, and each term's share of each item.
+
+    The shares are those that ``overlap`` can reach, so no passage is missed that would pass it.
+    """
+    common = np.array([i for i, own in enumerate(bench.items) if 2 * np.count_nonzero(weight[own]) < len(own)], np.int64)
+    rarity = np.maximum(weight, 0.1)
+    least = np.array([how.paraphrase_overlap / (-(-len(bench.items[i]) // how.passage_words) + 1) for i in common])
+    shares = np.zeros((bench.n_terms, len(common)), np.float32)
+    for at, i in enumerate(common):
+        own = bench.items[i]
+        np.add.at(shares[:, at], own, rarity[own] / rarity[own].sum())
+    return common, least - 1e-4, shares
+
+
 def candidates(rows: DataFrame, bench: Benchmark, weight: np.ndarray, space: np.ndarray, how: Retrieval) -> DataFrame:
-    """``doc_id``, ``passage``, ``item`` (its number) and ``cosine`` of all pairs that are close in the latent space."""
+    """``doc_id``, ``passage``, ``item`` (its number) and ``cosine`` of all pairs that are close in the latent space,
+    and of those that share enough words where the item is too common for it."""
     placed = (weight[:, None] * space).astype(np.float32)
     items = _unit(np.stack([placed[np.unique(own)].sum(axis=0) for own in bench.items]))
     kept, kind = weight > 0, "<u4" if bench.n_terms > 65536 else "<u2"
+    common, least, shares = common_items(bench, weight, how)
+    in_common = shares.any(axis=1)
+    number, shares = np.cumsum(in_common) - 1, shares[in_common]
     schema = pa.schema([("doc_id", pa.int64()), ("passage", pa.int32()), ("item", pa.int32()), ("cosine", pa.float32())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,14 +230,21 @@ def candidates(rows: DataFrame, bench: Benchmark, weight: np.ndarray, space: np.
             for at in range(0, batch.num_rows, 256):
                 own = batch.slice(at, 256)
                 lengths = [len(x) // 2 for x in own["counts"].to_pylist()]
-                t, c = _rare(np.frombuffer(b"".join(own["terms"].to_pylist()), kind).astype(np.int64),
-                             np.frombuffer(b"".join(own["counts"].to_pylist()), "<u2").astype(np.int64), kept)
-                places = _unit(_project(t, c, placed))
+                terms = np.frombuffer(b"".join(own["terms"].to_pylist()), kind).astype(np.int64)
+                counts = np.frombuffer(b"".join(own["counts"].to_pylist()), "<u2").astype(np.int64)
+                places = _unit(_project(*_rare(terms, counts, kept), placed))
+                if len(common):
+                    t, c = _rare(terms, counts, in_common)
+                    enough = _project(number[t], c, shares) >= least
                 ends = np.cumsum(lengths)
                 docs = np.array(own["doc_id"].to_pylist(), dtype=object)
                 for block in range(0, len(items), 4096):
                     cosine = places @ items[block:block + 4096].T
-                    row, item = np.nonzero(cosine >= how.least_cosine)
+                    close = cosine >= how.least_cosine
+                    here = (common >= block) & (common < block + 4096)
+                    if here.any():
+                        close[:, common[here] - block] |= enough[:, here]
+                    row, item = np.nonzero(close)
                     if len(row):
                         doc = np.searchsorted(ends, row, side="right")
                         yield pa.RecordBatch.from_arrays([

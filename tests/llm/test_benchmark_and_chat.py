@@ -34,6 +34,16 @@ def test_benchmark_items_are_found_with_marks_around_their_words(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_text(docs, bench).collect()] == [(1, 3)]
 
 
+def test_benchmark_items_are_found_that_a_third_of_all_documents_hold(spark):
+    rng = np.random.default_rng(4)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [" ".join(rng.choice(vocabulary, 30)) for _ in range(12)]
+    own = [[" ".join(rng.choice(vocabulary, 100)) for _ in range(2)] for _ in range(90)]
+    docs = spark.createDataFrame([(i, f"{a} {items[5] if i % 3 == 0 else ''} {b}") for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_text(docs, bench).collect()} == {(i, 5) for i in range(0, 90, 3)}
+
+
 def test_heaviest_common_subsequence():
     weight = np.array([1.0, 2.0, 4.0])
     assert decontamination.overlap(np.array([0, 1, 2]), np.array([2, 0, -1, 1]), weight) == pytest.approx(4 / 7)
