@@ -33,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTAINERS = frozenset("article main section div td body".split())
 #: Words in a class, id or role that mark what surrounds an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|side|aside|widget|toolbar|header|masthead|footer|foot|comments?|comment-?list|disqus|"
     r"respon[ds]\w*|repl(?:y|ies)|share|sharing|social|related|recommend\w*|pagination|pager|login|signup|search|skip|"
     r"complementary|contentinfo|navigation|alert|alertdialog)(?=$|[\s_-]|\d)", re.I)
@@ -53,6 +53,7 @@ class Node:
     around: bool
     link: bool
     number: int = -1
+    mark: int = -1  # where the element starts whose name alone leaves this one out
 
 
 @dataclass
@@ -91,11 +92,26 @@ def _label(tag: str, names: str) -> str:
 
 
 def parse(html: str | None) -> Page:
+    """Read a page. An element that is named like a page's surroundings is read all the same if it
+    holds the page's first article or, on a page without articles, nearly all text under a longer name."""
+    kept: set[int] = set()
+    while True:
+        page, wrapper = _read(html, kept)
+        if wrapper is None:
+            return page
+        kept.add(wrapper)
+
+
+def _read(html: str | None, kept: set[int]) -> tuple[Page, int | None]:
     """Read a page's blocks outside menus, notices, forms, comments and the like.
 
     References are decoded once; white space in a block becomes one blank. Elements left open
-    end with the one around them, as in browsers.
+    end with the one around them, as in browsers. Elements that start at a place in ``kept`` are
+    read whatever their name. Also returns where an element starts that should be kept as well.
     """
+    left_out: dict[int, int] = {}
+    partly: set[int] = set()
+    first_article = None
     page, stack, parts, linked = Page(containers=[""]), [Node("", "", False, False, 0)], [], 0
     html = html or ""
     at = 0
@@ -116,6 +132,8 @@ def parse(html: str | None) -> Page:
 
     def add(text: str) -> None:
         nonlocal linked
+        if stack[-1].mark >= 0 and not stack[-1].link:
+            left_out[stack[-1].mark] = left_out.get(stack[-1].mark, 0) + len(text.strip())
         if text and not stack[-1].around:
             parts.append(text)
             if stack[-1].link:
@@ -155,10 +173,16 @@ def parse(html: str | None) -> Page:
         found = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(m[3])} if m[3].strip() else {}
         names = " ".join(filter(None, (found.get("class"), found.get("id"), found.get("role"))))
         above = stack[-1]
-        around = (above.around or tag in ASIDE or tag in RAW or "hidden" in found or found.get("aria-hidden") == "true"
-                  or (bool(names) and tag not in ("html", "body", "article", "main") and bool(AROUND.search(names))))
+        aside = tag in ASIDE or tag in RAW or "hidden" in found or found.get("aria-hidden") == "true"
+        named = bool(names) and sign not in kept and tag not in ("html", "body", "article", "main") and bool(AROUND.search(names))
+        around = above.around or aside or named
+        mark = -1 if aside else above.mark if above.around else sign if named else -1
+        if mark == sign and not any(AROUND.fullmatch(name) for name in names.split()):
+            partly.add(sign)
+        if tag in ("article", "main") and first_article is None and (mark >= 0 or not around):
+            first_article = mark
         node = Node(tag, f"{above.path}/{_label(tag, found.get('class') or '')}" if tag in CONTAINERS else above.path,
-                    around, above.link or tag == "a")
+                    around, above.link or tag == "a", mark=mark)
         if tag in CONTAINERS and not around:
             node.number = len(page.containers)
             page.containers.append(node.path)
@@ -169,7 +193,10 @@ def parse(html: str | None) -> Page:
         stack.append(node)
     add(html[at:])
     flush()
-    return page
+    if first_article is not None:
+        return page, first_article if first_article >= 0 else None
+    most = 0.8 * (sum(len(text) for text, _, _ in page.blocks) + sum(left_out.values()))
+    return page, next((i for i in partly if left_out.get(i, 0) > most), None)
 
 
 #: Hosts with an agreed path up to which their table is broadcast (under 100 MB).

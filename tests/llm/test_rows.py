@@ -190,3 +190,12 @@ def test_short_lines_recur_by_share_and_long_ones_from_two_documents(spark):
     texts |= {5: f"{long}\n" + "first " * 40, 6: "second " * 40 + f"\n{long}", 7: f"{copied}\nseven", 8: f"{copied}\neight", 9: "Twice.", 10: "Twice."}
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
     assert got == texts | {i: f"\nown{i}\n}}" for i in range(5)} | {5: "first " * 40, 6: "second " * 40}
+
+
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "post-header-fixed"])
+def test_main_text_inside_wrappers_named_after_surroundings(wrapper):
+    for tag in ("article", "div"):
+        page = main_text.parse(f'<body><div class="{wrapper}"><{tag}><p>The whole text.</p></{tag}><div class="sidebar">links</div></div></body>')
+        assert page.text(page.best()) == "The whole text."
+    page = main_text.parse('<body><article>Short.</article><div class="comments-area"><article>A much longer comment.</article></div></body>')
+    assert page.text(page.best()) == "Short."
