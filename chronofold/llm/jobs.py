@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronofold.llm import decontamination, line_cleaning, line_templates, main_text, mixing, simhash, token_files, toxicity, warc
+from chronofold.llm import decontamination, language_model, line_cleaning, line_templates, main_text, mixing, simhash, token_files, toxicity, warc
 from chronofold.sources.tables import fresh_folder, scan_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +69,8 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that other documents share."""
     return line_templates.documents_without_recurring_lines(table(spark, folder, "documents"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a bigram model of four fifths of them."""
+    return language_model.held_out_scores(table(spark, folder, "documents"))
