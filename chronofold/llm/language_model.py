@@ -162,13 +162,13 @@ def train(docs: DataFrame) -> Model:
     return Model(built.drop("n_tokens", "n_words"), shards, n_tokens or 0, n_words or 0)
 
 
-def score(docs: DataFrame, model: Model, weight: float = 20.0) -> DataFrame:
+def score(docs: DataFrame, model: Model, weight: float = 3.0, growth: float = 0.85) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (tokens that the model has seen), ``base_score``
     and ``score``, log10 probabilities of the text by single words and by pairs.
 
     A word's probability after another is its share among the words that follow the other in
-    the corpus, mixed with its probability alone; ``weight`` is how many sightings the latter
-    is worth. Null and empty texts consist of their end; repeated rows stay rows of their own;
+    the corpus, mixed with its probability alone. The latter counts as ``weight`` * n ** ``growth``
+    sightings where the other word has n, about as many as different words follow it. Null and empty texts consist of their end; repeated rows stay rows of their own;
     other columns are ignored. A model of no texts gives every token the probability 1.
     """
     shards, all_tokens, all_words = model.n_shards, model.n_tokens, model.n_words
@@ -215,7 +215,9 @@ def score(docs: DataFrame, model: Model, weight: float = 20.0) -> DataFrame:
         n = _joined(answers["counts"], np.int64)[words.values.to_numpy()]
         sightings = np.concatenate([[0], THRESHOLDS])[_joined(answers["levels"], np.uint8)][pairs.values.to_numpy()]
         alone = (n + 0.5) / (all_tokens + 0.5 * (all_words + 1))
-        after = (sightings + weight * alone) / (np.roll(n, 1) + weight)
+        before = np.roll(n, 1)
+        new = weight * np.maximum(before, 1) ** growth
+        after = (sightings + new * alone) / (before + new)
         return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(words.offsets.to_numpy()), "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
                          "base_score": np.add.reduceat(np.log10(alone), starts), "score": np.add.reduceat(np.log10(after), starts)})
 

@@ -46,7 +46,8 @@ def test_scores_equal_exact_counts_rounded_down(spark, monkeypatch):
     for i, found in enumerate(tokens):
         alone = [(one[w] + 0.5) / (n + 0.5 * (v + 1)) for w in found[1:]]
         seen = [max([t for t in lm.THRESHOLDS if t <= two[p]], default=0) for p in zip(found, found[1:])]
-        after = [(s + 20 * p) / (one[h] + 20) for s, p, h in zip(seen, alone, found)]
+        new = [3 * max(one[h], 1) ** 0.85 for h in found]
+        after = [(s + m * p) / (one[h] + m) for s, p, h, m in zip(seen, alone, found, new)]
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(found) - 1, sum(one[w] > 0 for w in found[1:]), n)
         assert r.base_score == pytest.approx(sum(map(math.log10, alone)), abs=1e-9)
