@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -106,20 +107,38 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return _mixed(np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's part of sorted hashes begins and ends."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as compressed steps, byte by byte, since steps are short."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _low(pairs: np.ndarray) -> np.ndarray:
-    """Half a hash tells the pairs of one shard apart, more surely than the filter does."""
-    return (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).reshape(-1), dtype=kind)
+
+
+def _dealt(keys: np.ndarray, shards: int, short: bool = False) -> list[np.ndarray]:
+    """Sorted hashes parted into equal ranges, one for each shard.
+
+    With ``short``, 32 bits of each hash from the range's start on: these tell the keys of one
+    shard apart more surely than the filter does.
+    """
+    edges = [s * (1 << 64) // shards for s in range(shards)]
+    cuts = [*np.searchsorted(keys, np.array(edges, np.uint64)), len(keys)]
+    parts = [keys[a:b] for a, b in zip(cuts, cuts[1:])]
+    spare = np.uint64(max(0, ((1 << 64) // shards).bit_length() - 32))
+    return [((k - np.uint64(e)) >> spare).astype(np.uint32) for k, e in zip(parts, edges)] if short else parts
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _all_keys(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_unpacked(c, kind) for c in column.to_pylist()])
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     different, at = np.unique(keys, return_inverse=True)
     return different, np.bincount(at, counts, len(different)).astype(np.int64)
@@ -144,15 +163,16 @@ def train(docs: DataFrame) -> Model:
         for _, tokens, _ in _chunks(batches, []):
             words, n = np.unique(tokens, return_counts=True)
             pairs, m = np.unique(_pairs(tokens), return_counts=True)
-            w, p, low = _by_shard(words, shards), _by_shard(pairs, shards), _low(pairs)
-            yield pa.RecordBatch.from_pylist([
-                {"shard": s, "words": words[w[s]:w[s + 1]].tobytes(), "n": n[w[s]:w[s + 1]].astype(np.int32).tobytes(),
-                 "pairs": low[p[s]:p[s + 1]].tobytes(), "m": m[p[s]:p[s + 1]].astype(np.int32).tobytes()} for s in range(shards)],
-                pa.schema([("shard", pa.int32()), *[(c, pa.binary()) for c in ("words", "n", "pairs", "m")]]))
+            rows, a, b = [], 0, 0
+            for s, (w, p) in enumerate(zip(_dealt(words, shards), _dealt(pairs, shards, short=True))):
+                rows.append({"shard": s, "words": _packed(w), "n": n[a:a + len(w)].astype(np.int32).tobytes(),
+                             "pairs": _packed(p), "m": m[b:b + len(p)].astype(np.int32).tobytes()})
+                a, b = a + len(w), b + len(p)
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), *[(c, pa.binary()) for c in ("words", "n", "pairs", "m")]]))
 
     def build(part: pa.Table) -> pa.Table:
-        words, counts = _summed(_joined(part["words"], np.uint64), _joined(part["n"], np.int32))
-        pairs, of_pairs = _summed(_joined(part["pairs"], np.uint32), _joined(part["m"], np.int32))
+        words, counts = _summed(_all_keys(part["words"], np.uint64), _joined(part["n"], np.int32))
+        pairs, of_pairs = _summed(_all_keys(part["pairs"], np.uint32), _joined(part["m"], np.int32))
         return pa.table({"shard": pa.array([part["shard"][0].as_py()], pa.int32()), "words": [words.tobytes()], "counts": [counts.tobytes()],
                          "filter": [build_filter(pairs, of_pairs).tobytes()], "n_tokens": [int(counts.sum())], "n_words": [len(words)]})
 
@@ -185,9 +205,8 @@ def score(docs: DataFrame, model: Model, weight: float = 3.0, growth: float = 0.
             path, out = files.create(folder, ".arrow")
             with out, pa.ipc.new_file(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_table(table)
-            w, p, low = _by_shard(words, shards), _by_shard(pairs, shards), _low(pairs)
-            yield pa.RecordBatch.from_pylist([{"shard": s, "path": path, "words": words[w[s]:w[s + 1]].tobytes(),
-                                               "pairs": low[p[s]:p[s + 1]].tobytes()} for s in range(shards)],
+            dealt = zip(_dealt(words, shards), _dealt(pairs, shards, short=True))
+            yield pa.RecordBatch.from_pylist([{"shard": s, "path": path, "words": _packed(w), "pairs": _packed(p)} for s, (w, p) in enumerate(dealt)],
                                              pa.schema([("shard", pa.int32()), ("path", pa.string()), ("words", pa.binary()), ("pairs", pa.binary())]))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -197,13 +216,13 @@ def score(docs: DataFrame, model: Model, weight: float = 3.0, growth: float = 0.
             words, counts, filter_ = (np.frombuffer(held[c][0].as_py(), t) for c, t in (("words", np.uint64), ("counts", np.int64), ("filter", np.uint8)))
         of_words, of_pairs = [], []
         for wanted, pairs in zip(asked["words"], asked["pairs"]):
-            wanted = np.frombuffer(wanted.as_py(), np.uint64)
+            wanted = _unpacked(wanted.as_py(), np.uint64)
             n = np.zeros(len(wanted), np.int64)
             if len(words):
                 at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
                 n = np.where(words[at] == wanted, counts[at], 0)
             of_words.append(n.tobytes())
-            of_pairs.append(probe_filter(filter_, np.frombuffer(pairs.as_py(), np.uint32)).tobytes())
+            of_pairs.append(probe_filter(filter_, _unpacked(pairs.as_py(), np.uint32)).tobytes())
         return pa.table({"path": asked["path"], "shard": asked["shard"], "counts": pa.array(of_words, pa.binary()), "levels": pa.array(of_pairs, pa.binary())})
 
     def add_up(answers: pa.Table) -> pa.Table:

@@ -53,7 +53,8 @@ def test_scores_equal_exact_counts_rounded_down(spark, monkeypatch):
         assert r.base_score == pytest.approx(sum(map(math.log10, alone)), abs=1e-9)
         close += r.score == pytest.approx(sum(map(math.log10, after)), abs=1e-9)
         gain += (r.score - r.base_score) * held[i]
-    assert len(got) == len(texts) and close > 0.9 * len(texts)  # a filter sees a few pairs that aren't there
+    # a filter may be wrong about one pair in a hundred, so long texts are seldom exact
+    assert len(got) == len(texts) and close > sum(0.99 ** (len(found) - 1) for found in tokens)
     assert gain > 100
 
 
