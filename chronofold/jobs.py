@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofold.operators import facts, quality, serving, state, versions
+from chronofold.operators import closing, facts, quality, serving, state, versions
 from chronofold.plans import checks as plan_checks
 from chronofold.plans import load
 from chronofold.sources.tables import (
@@ -49,6 +49,7 @@ AUDIT_CUTOFF = dt.date(2023, 1, 15)
 FEED_AUDIT_CUTOFF = dt.date(2023, 1, 31)
 SNAPSHOT_DAYS = (dt.date(2023, 1, 10), dt.date(2023, 1, 15), dt.date(2023, 1, 20))
 PERIOD_CUTOFFS = (dt.date(2023, 1, 10), dt.date(2023, 1, 20), dt.date(2023, 1, 31))
+WAITING_DAY = dt.date(2023, 2, 15)
 PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 1, 15))
 
 
@@ -288,6 +289,36 @@ def restatement_audit_from_feeds(spark: SparkSession, folder: str,
 
 # --------------------------------------------------------------------------- serving the stored history
 
+def gmv_close_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release month's GMV at its close and now, with the changes in between by kind."""
+    return closing.gmv_close_reconciliation(_feed_history(spark, folder))
+
+
+def gmv_settling_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of final GMV that is known after each number of days."""
+    days = load.ingestion_days(_feeds(spark, folder).by_spec()).agg(F.min("day"), F.max("day")).first()
+    if days[0] is None:
+        return closing.gmv_settling_curve(_feed_history(spark, folder), QUARTER_END, QUARTER_END).limit(0)
+    return closing.gmv_settling_curve(_feed_history(spark, folder), *days)
+
+
+def gmv_metric_rollup(spark: SparkSession, folder: str, day: dt.date = QUARTER_END) -> DataFrame:
+    """GMV, purchases and buyers by month, subsidiary and producer, with subtotals, as known on ``day``."""
+    return closing.gmv_metric_rollup(purchase_facts_as_of(spark, folder, day))
+
+
+def cost_adjusted_gmv(spark: SparkSession, folder: str, day: dt.date = QUARTER_END) -> DataFrame:
+    """Daily GMV by subsidiary net of VAT and instalment costs, as known on ``day``."""
+    costs = state.state_as_of(_table(spark, folder, "cost_events"), COST_FEED, day)
+    return closing.cost_adjusted_gmv(purchase_facts_as_of(spark, folder, day), costs)
+
+
+def parts_without_header(spark: SparkSession, folder: str, day: dt.date = WAITING_DAY) -> DataFrame:
+    """Purchases of which parts have landed by ``day`` but no header."""
+    f = _feeds(spark, folder)
+    return closing.parts_without_header(f.purchases, f.items, f.extras, _table(spark, folder, "cost_events"), day)
+
+
 def serving_views(spark: SparkSession, folder: str, first_day: dt.date = PERIOD[0], last_day: dt.date = PERIOD[1]) -> DataFrame:
     """Register the SQL views and ask them for a period's GMV and revisions."""
     serving.register_serving_views(spark, _history(spark, folder))
