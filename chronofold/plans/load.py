@@ -26,7 +26,6 @@ from chronofold.operators.versions import backfill_versions, latest_versions, ne
 from chronofold.sources.tables import (
     Snapshot,
     as_date,
-    clear_day,
     discard_snapshots_from,
     land_change_feed,
     mark_days,
@@ -201,12 +200,13 @@ def refresh_feed_state(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: Da
 # --------------------------------------------------------------------------- daily load
 
 def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
-             history: DataFrame | None = None) -> DayLoad:
+             history: DataFrame | None = None, into: str | None = None) -> DayLoad:
     """Refresh states, assemble the day's candidates, diff them against the stored
     history before ``day`` and replace that day's history partition.
 
     ``history`` is the stored history to diff against (by default the warehouse's
-    own). The new states are written but not published.
+    own). With ``into`` the day goes to that folder and the history stays as it is.
+    The new states are written but not published.
     """
     d = as_date(day)
     states, snaps, modes = refresh_feed_states(spark, feeds, wh, d)
@@ -223,7 +223,7 @@ def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
         stored = history if history is not None else _versions_before(spark, wh, d)
         # The day's folder is replaced while earlier days are read: the partition filter
         # keeps the two apart, so no staging copy is needed.
-        written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), wh.history, d, wh.fmt)
+        written = write_history_day(spark, new_versions(candidates, stored, d, keys=affected), into or wh.history, d, wh.fmt)
     finally:
         affected.unpersist()
     return DayLoad(d, written, snaps, modes)
@@ -246,12 +246,19 @@ def _stored(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_history(spark, wh.history, fmt=wh.fmt)
 
 
+def _retire_version_state(spark: SparkSession, wh: Warehouse, start: DateLike) -> None:
+    """Retire snapshots of latest versions dated ``start`` or later. Whatever writes the history
+    from that day on calls this first, so that a crash in between leaves no snapshot behind that
+    the history contradicts."""
+    if path_exists(spark, f"{wh.states}/{VERSION_STATE.name}"):
+        discard_snapshots_from(spark, wh.states, [VERSION_STATE.name], start)
+
+
 def _versions_before(spark: SparkSession, wh: Warehouse, day: dt.date) -> DataFrame:
     """Stored versions that hold each purchase's latest one before ``day``: the newest snapshot of
     latest versions and the days since, or the whole history. Snapshots from ``day`` on are
     retired, as the load is about to change what they say."""
-    if path_exists(spark, f"{wh.states}/{VERSION_STATE.name}"):
-        discard_snapshots_from(spark, wh.states, [VERSION_STATE.name], day)
+    _retire_version_state(spark, wh, day)
     snapshot, history = newest_snapshot(spark, wh.states, VERSION_STATE.name), _stored(spark, wh)
     if snapshot is None:
         return history
@@ -267,8 +274,8 @@ def refresh_version_state(spark: SparkSession, wh: Warehouse, day: DateLike, his
     """
     d = as_date(day)
     rows = (history if history is not None else _stored(spark, wh)).where(F.col("transaction_date") <= F.lit(d))
-    newest = newest_snapshot(spark, wh.states, VERSION_STATE.name)
-    if newest is not None and newest.state_date < d:
+    newest = newest_snapshot(spark, wh.states, VERSION_STATE.name, before=d)
+    if newest is not None:
         rows = read_snapshot(spark, newest, VERSION_STATE).unionByName(
             rows.where(F.col("transaction_date") > F.lit(newest.state_date)).select(*VERSION_STATE.columns))
     snapshot = write_state_snapshot(latest_versions(rows), VERSION_STATE, wh.states, d)
@@ -304,10 +311,10 @@ def gated_daily_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: Date
                      limits: GateThresholds = GateThresholds()) -> tuple[DataFrame, bool]:
     """Load a day, gate the resulting history, and publish only when it passes.
 
-    The gate runs on the stored history including the new day. On a blocking
-    failure the day's rows leave the history again, its gate report is stored, the feed
-    states are not published and the day is not marked loaded, so the previous published
-    state stays current. Until a rejected day passes, later days raise
+    The gate runs on the stored history with the new day's rows, which wait in a folder of
+    their own until they pass. On a blocking failure its gate report is stored and nothing else
+    changes: the feed states are not published, and a day that was published before keeps its
+    rows. Until a day that was never published passes, later days raise
     :class:`QualityGateFailed`. Returns the gate's rows (materialised) and the verdict.
     """
     standing = [x for x in rejected_days(spark, wh) if x < as_date(day)]
@@ -339,17 +346,19 @@ GATE_SCHEMA = "check string, severity string, violations bigint, ok boolean"
 
 def _gated_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike, history: DataFrame | None,
                 limits: GateThresholds) -> GatedDay:
-    result = load_day(spark, feeds, wh, day, history)
+    staging = _staging_folder(wh, "gate")
+    result = load_day(spark, feeds, wh, day, history, into=staging)
+    staged = read_history(spark, staging, fmt=wh.fmt)
     stored = history if history is not None else _stored(spark, wh)
-    with_day = (stored.where(F.col("transaction_date") != F.lit(result.day))
-                .unionByName(day_rows(spark, wh, result.day)))
+    with_day = stored.where(F.col("transaction_date") != F.lit(result.day)).unionByName(staged)
     outcome = GatedDay(quality_gate(with_day, result.day, limits).collect(), result.rows_written)
     if outcome.passed:
+        write_history_day(spark, staged, wh.history, result.day, wh.fmt)
         publish_snapshots(spark, wh.states, result.snapshots)
         mark_loaded(spark, wh, result.day)
     else:
         _reject(spark, wh, result.day, outcome)
-        clear_day(spark, wh.history, result.day, wh.fmt)
+    remove_own_folder(spark, staging)
     return outcome
 
 
@@ -416,6 +425,7 @@ def gated_catch_up(spark: SparkSession, feeds: Feeds, wh: Warehouse,
                     gate, fails = tried, middle
             good = waiting[:fails]
         if good:
+            _retire_version_state(spark, wh, waiting[0])
             write_history_days(spark, staged.where(F.col("transaction_date") <= F.lit(good[-1])), wh.history, waiting[0], wh.fmt)
             publish_snapshots(spark, wh.states, refresh_feed_states(spark, feeds, wh, good[-1])[1])
             mark_days(spark, wh.loaded, good)
@@ -450,6 +460,7 @@ def backfill_history(spark: SparkSession, feeds: Feeds, wh: Warehouse) -> tuple[
     A stored history is replaced as a whole: days that no longer get rows are emptied, and
     feed-state snapshots are retired, as the feeds behind them may have changed."""
     rows = backfill_versions(feeds.purchases, feeds.items, feeds.extras, wh.item_key)
+    _retire_version_state(spark, wh, dt.date.min)
     n, _ = write_history_days(spark, rows, wh.history, dt.date.min, wh.fmt)
     if path_exists(spark, wh.states):
         discard_snapshots_from(spark, wh.states, STATE_NAMES, dt.date.min)
@@ -475,6 +486,7 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
         staged = _stage(spark, rows, staging)
     finally:
         touched.unpersist()
+    _retire_version_state(spark, wh, s)
     n, _ = write_history_days(spark, staged, wh.history, s, wh.fmt)
     remove_own_folder(spark, staging)
     discard_snapshots_from(spark, wh.states, STATE_NAMES, s)

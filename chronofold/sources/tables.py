@@ -259,13 +259,15 @@ def _markers(spark: SparkSession, state_root: str, feed: str) -> list[list[str]]
     return [st.getPath().getName().split("__") for st in fs.listStatus(p) if st.isFile()]
 
 
-def newest_snapshot(spark: SparkSession, state_root: str, feed: str) -> Snapshot | None:
-    """The newest published snapshot of a feed that no later discard retired."""
+def newest_snapshot(spark: SparkSession, state_root: str, feed: str, before: DateLike | None = None) -> Snapshot | None:
+    """The newest published snapshot of a feed that no later discard retired, optionally of those dated before a day."""
     marks = _markers(spark, state_root, feed)
     discards = [(dt.date.fromisoformat(m[1]), int(m[2])) for m in marks if m[0] == "discard"]
     live = [(dt.date.fromisoformat(m[1]), int(m[2]), m[3]) for m in marks if m[0] == "publish"]
     removed = {m[3] for m in marks if m[0] == "remove"}
     live = [x for x in live if x[2] not in removed and not any(x[0] >= d and s > x[1] for d, s in discards)]
+    if before is not None:
+        live = [x for x in live if x[0] < as_date(before)]
     if not live:
         return None
     day, _, run = max(live)

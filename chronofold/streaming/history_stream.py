@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.operators.serving import gmv_daily
-from chronofold.operators.versions import latest_versions, replay_versions
-from chronofold.plans.load import Feeds, Warehouse, land_change_feeds
+from chronofold.operators.versions import latest_versions
+from chronofold.plans.load import Feeds, Warehouse, land_change_feeds, replay_from_day
 from chronofold.sources.tables import (
     fresh_folder,
     list_dirs,
@@ -41,9 +40,7 @@ from chronofold.sources.tables import (
     marked_days,
     path_exists,
     read_history,
-    remove_own_folder,
     scan_table,
-    write_history_days,
 )
 from chronofold.spec import GMV_FEEDS
 
@@ -105,13 +102,7 @@ class HistoryStream:
 
     def _load_range(self, start: dt.date, end: dt.date, known_days: list[dt.date]) -> None:
         """Load every ingestion day in ``[start, end]`` as one replay from ``start``."""
-        feeds = self._bronze_feeds().through(end)
-        history = read_history(self.spark, self.wh.history)
-        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, history, start)
-        staged = f"{self.wh.root.rstrip('/')}/_staging/stream-{start}-{end}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(staged)
-        write_history_days(self.spark, scan_table(self.spark, staged), self.wh.history, clear_from=start)
-        remove_own_folder(self.spark, staged)
+        replay_from_day(self.spark, self._bronze_feeds().through(end), self.wh, start)
         done = [d for d in known_days if start <= d <= end]
         if self.keep_daily:
             self._refresh_daily(start, end)
@@ -121,7 +112,7 @@ class HistoryStream:
         """Write the daily GMV table as of ``through`` from the newest table older
         than ``start`` (which the load left valid) and the versions written since,
         so only purchases that changed are touched."""
-        history = read_history(self.spark, self.wh.history)
+        history = read_history(self.spark, self.wh.history, fmt=self.wh.fmt)
         previous = self._newest_daily(before=start)
         if previous is None:
             table = gmv_daily(latest_versions(history))
@@ -206,7 +197,7 @@ class HistoryStream:
         self._catch_up([], self._all_seen_days(), close_all=True)
 
     def history(self) -> DataFrame:
-        return read_history(self.spark, self.wh.history)
+        return read_history(self.spark, self.wh.history, fmt=self.wh.fmt)
 
     def daily(self) -> DataFrame:
         newest = self._newest_daily()

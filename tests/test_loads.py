@@ -17,6 +17,7 @@ from chronofold.operators.versions import backfill_versions
 from chronofold.plans import checks, load
 from chronofold.sources import tables
 from chronofold.spec import HISTORY_COLUMNS, PURCHASE_FEED, WALL_CLOCK_COLUMNS
+from chronofold.streaming.history_stream import HistoryStream
 from scenario import EXTRAS, ITEMS, PURCHASES, frames, purchase
 
 DAYS = sorted({r[-1] for r in PURCHASES} | {r[-1] for r in ITEMS} | {r[-1] for r in EXTRAS})
@@ -144,6 +145,50 @@ def test_gate_failure_leaves_the_previous_state_published(spark, scratch):
     assert tables.marked_days(spark, wh2.loaded) == [dt.date(2023, 5, 15)]
 
 
+def test_a_failed_reload_leaves_the_published_day_in_place(spark, scratch):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch))
+    load.gated_catch_up(spark, feeds.through("2023-04-20"), wh)
+    before = _rows(tables.read_history(spark, wh.history))
+    bad = _feeds(spark, items=[r if r[1] != 202 else (*r[:5], -300.0, *r[6:]) for r in ITEMS])
+    gate, passed = load.gated_daily_load(spark, bad, wh, "2023-04-10")
+    assert not passed and gate.where("check = 'dq_amount_valid'").first().violations == 1
+    assert _rows(tables.read_history(spark, wh.history)) == before
+    assert load.gate_report(spark, wh, "2023-04-10").where("not ok").count() > 0
+    assert tables.newest_snapshot(spark, wh.states, "purchase").state_date == dt.date(2023, 4, 20)
+    assert {r.status for r in load.gated_catch_up(spark, feeds, wh).collect()} == {"published"}
+    assert symmetric_difference_count(tables.read_history(spark, wh.history), backfill_versions(
+        feeds.purchases, feeds.items, feeds.extras)).first()[0] == 0
+
+
+@pytest.mark.parametrize("by_stream", [False, True])
+def test_every_writer_retires_snapshots_of_latest_versions(spark, scratch, by_stream):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch / "wh"), fmt="orc")
+    expected = _rows(backfill_versions(feeds.purchases, feeds.items, feeds.extras))
+
+    def catch_up(known):
+        if by_stream:
+            load.land_change_feeds(spark, known, str(scratch / "landed")).count()
+            HistoryStream(spark, str(scratch / "landed"), wh).run()
+        else:
+            load.gated_catch_up(spark, known, wh)
+
+    catch_up(feeds.through("2023-04-20"))
+    load.refresh_version_state(spark, wh, "2023-05-15")  # dated ahead: true until the next day is loaded
+    catch_up(feeds.through("2023-05-15"))
+    for day in ("2023-05-20", "2023-06-01"):
+        load.daily_load(spark, feeds, wh, day)
+    assert _rows(tables.read_history(spark, wh.history, fmt="orc")) == expected
+
+
+def test_a_past_version_state_continues_from_the_snapshot_before_it(spark, scratch):
+    feeds, wh = _feeds(spark), load.Warehouse(str(scratch))
+    load.backfill_history(spark, feeds, wh)
+    for day in ("2023-04-10", "2023-06-01"):
+        load.refresh_version_state(spark, wh, day)
+    assert tables.newest_snapshot(spark, wh.states, "latest_version", before="2023-05-02").state_date == dt.date(2023, 4, 10)
+    assert {r.purchase_id: r.version_number for r in load.refresh_version_state(spark, wh, "2023-05-02").collect()} == {101: 4, 202: 2, 303: 1}
+
+
 def test_reprocessing_checks_hold(spark, scratch):
     feeds = _feeds(spark)
     history = backfill_versions(feeds.purchases, feeds.items, feeds.extras)
