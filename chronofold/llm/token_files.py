@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -35,8 +37,10 @@ NULL_ID = -(1 << 63)
 MOST_WORDS = 2_000_000
 #: Stands between words that are encoded in one go.
 SEPARATOR = b"|"
-#: A full stop or comma right after a letter and before white space is a piece of its own.
-_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+#: Letters with marks after them. The marks are a piece of their own.
+_MARKED = re.compile(rb"([a-z\x80-\xff]+)([!#$%&*,.:;?]+)")
+#: Words on which a tokenizer shows that it parts letters from marks and does nothing else to them.
+_SAMPLES = ["word", "straße", "été", "слово", "word$$$", "été.", "a,"]
 
 
 class WordEncoder:
@@ -48,11 +52,17 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         alone = np.frombuffer(self._ids(SEPARATOR.decode()), "<u4")
         self.separator = alone[0] if len(alone) == 1 else None
+        # The same model without the steps that clean and part texts, which plain words don't need.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.parts_marks = all(self._ids(w) == b"".join(self._ids(p, self.letters) for p in re.findall(r"\w+|\W+", w)) for w in _SAMPLES)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -60,29 +70,44 @@ class WordEncoder:
         for text in texts:
             raw = (text or "").encode("utf-8", "replace")
             # Special tokens are case-sensitive, so texts that may hold one stay as they are.
-            split.append(raw.split() if b"<|" in raw else _LAST_MARK.sub(rb" \1", raw.lower()).split())
+            split.append((raw if b"<|" in raw else raw.lower()).split())
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         new = [w for w in set().union(*split) if w not in self.known]
-        plain = [w for w in new if SEPARATOR not in w and b"<|" not in w]
-        for at in range(0, len(plain), 500):
-            self._encode_together(plain[at:at + 500])
-        for w in set(new).difference(self.known) if len(plain) < len(new) else ():
+        marked = [(w, m[1], m[2]) for w in new if (m := _MARKED.fullmatch(w)) and m[1].decode().isalpha()] if self.parts_marks else []
+        wanted = set(new).difference(w for w, _, _ in marked).union(p for _, *parts in marked for p in parts if p not in self.known)
+        letters = {w for w in wanted if self._is_plain(w.decode())} if self.parts_marks else set()
+        plain = [w for w in wanted - letters if SEPARATOR not in w and b"<|" not in w]
+        simple = [w for w in letters if w.isascii()]
+        model = self.letters.model
+        for w in simple:
+            ids = [t.id for t in model.tokenize(w.decode())]
+            self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
+        for group, tokenizer in ((list(letters.difference(simple)), self.letters), (plain, self.tokenizer)):
+            for at in range(0, len(group), 500):
+                self._encode_together(group[at:at + 500], tokenizer)
+        self.known.update((w, self.known[word] + self.known[marks]) for w, word, marks in marked)
+        for w in set(new).difference(self.known) if len(plain) + len(letters) < len(wanted) else ():
             self.known[w] = self._ids(w.decode())
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+    @staticmethod
+    def _is_plain(word: str) -> bool:
+        """Whether a word is one run of letters that lower-casing and composing leave as it is."""
+        return word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
 
-    def _encode_together(self, words: list[bytes]) -> None:
+    def _ids(self, text: str, tokenizer=None) -> bytes:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _encode_together(self, words: list[bytes], tokenizer) -> None:
         """Encode words in one text, which costs less than one by one, and cut its ids at the separators."""
-        ids = np.frombuffer(self._ids((b" " + SEPARATOR + b" ").join(words).decode()), "<u4")
+        ids = np.frombuffer(self._ids((b" " + SEPARATOR + b" ").join(words).decode(), tokenizer), "<u4")
         cuts = np.nonzero(ids == self.separator)[0] if self.separator is not None else []
         if len(cuts) == len(words) - 1:
             data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
             self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
         else:
-            self.known.update((w, self._ids(w.decode())) for w in words)
+            self.known.update((w, self._ids(w.decode(), tokenizer)) for w in words)
 
 
 #: Kept by each Python worker over its tasks.
