@@ -128,7 +128,11 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         (F.sum(F.when(F.col("whole"), F.col("documents"))) >= rules.least_documents).alias("_rare_fields"),
         ((F.sum("documents") >= F.greatest(F.lit(rules.least_documents), rules.least_share * F.max("level")))
          & (F.max("beyond") >= rules.least_beyond)).alias("_any_fields")).where("_rare_fields or _any_fields")
-    found = template.join(recurring, "template").where("_any_fields or whole")
+    likely = template.join(recurring, "template").where("_any_fields or whole").select("line", "template").distinct().checkpoint()
+    # The lines' documents may be the same ones, so each template's different documents are counted in the end.
+    spread = join_bounded(lines.select("row_id", "line"), likely, ["line"], "inner", MOST_BROADCAST).groupBy("template").agg(
+        F.countDistinct("row_id").alias("_n")).where(F.col("_n") >= rules.least_documents)
+    found = likely.join(spread, "template", "left_semi")
     return lines, whole.union(single).union(found.select("line")).distinct().checkpoint()
 
 

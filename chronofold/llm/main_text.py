@@ -46,48 +46,93 @@ _CLOSES = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd
 
 @dataclass
 class Node:
-    """An open element: its generalised path, and how its text counts."""
+    """An open element, the container that it lies in or is, and how its text counts."""
 
     tag: str
-    path: str
     around: bool
     link: bool
-    number: int = -1
+    inside: int = 0
     mark: int = -1  # where the element starts whose name alone leaves this one out
 
 
+@dataclass
+class Container:
+    parent: int
+    tag: str
+    label: str
+
+
 @dataclass
 class Page:
-    """Blocks of text with the containers that each lies in, and every container's path."""
+    """Blocks of text (with the number of linked characters) and the containers that they lie in.
+    Containers are in page order, so each comes after its parent; the first is the page."""
 
-    blocks: list[tuple[str, tuple[int, ...], int]] = field(default_factory=list)
-    containers: list[str] = field(default_factory=list)
+    blocks: list[tuple[str, int, int]] = field(default_factory=list)
+    containers: list[Container] = field(default_factory=lambda: [Container(-1, "", "")])
+
+    def path(self, number: int) -> str:
+        labels = []
+        while number > 0:
+            labels.append(self.containers[number].label)
+            number = self.containers[number].parent
+        return "".join(f"/{x}" for x in reversed(labels))
 
     def best(self) -> str | None:
-        """Path of the container with most running text, the innermost of equals.
+        """Path of the article around the container with most running text, the innermost of equals.
 
         A block counts in full for its nearest container and for less further out, so that a
         wrapper of everything wins only where it has much text of its own.
         """
-        score = [0.0] * len(self.containers)
-        for text, inside, linked in self.blocks:
-            worth = max(0, len(text) - 2 * linked)
-            for up, number in enumerate(reversed(inside)):
-                score[number] += worth * 0.8 ** up
-        if not score or max(score) <= 0:
+        n = len(self.containers)
+        score, size, linked = [0.0] * n, [0] * n, [0] * n
+        for text, inside, links in self.blocks:
+            score[inside] += max(0, len(text) - 2 * links)
+            size[inside] += len(text)
+            linked[inside] += links
+        for i in range(n - 1, 0, -1):
+            parent = self.containers[i].parent
+            score[parent] += 0.8 * score[i]
+            size[parent] += size[i]
+            linked[parent] += linked[i]
+        if max(score) <= 0:
             return None
-        return self.containers[max(range(len(score)), key=lambda i: (score[i], i))]
+        return self.path(self._widened(max(range(n), key=lambda i: (score[i], i)), size, linked))
+
+    def _widened(self, at: int, size: list[int], linked: list[int]) -> int:
+        """The outermost article around a container, else its main element, else the outermost
+        container below the body that adds nothing but running text, such as a title and a lead."""
+        above = [at]
+        while above[-1] > 0:
+            above.append(self.containers[above[-1]].parent)
+        for tag in ("article", "main"):
+            around = [i for i in above if self.containers[i].tag == tag]
+            if around:
+                return around[-1]
+        for outer in above[1:]:
+            if self.containers[outer].tag in ("", "body") or 5 * (linked[outer] - linked[at]) > size[outer] - size[at]:
+                break
+            at = outer
+        return at
 
     def text(self, path: str | None) -> str:
         """The blocks inside containers of this path; of a page without it, those in its best one."""
-        if path not in self.containers:
-            path = self.best()
-        chosen = {i for i, p in enumerate(self.containers) if p == path}
-        return "\n".join(t for t, inside, _ in self.blocks if not chosen.isdisjoint(inside))
+        found = self._text(path)
+        return (self._text(self.best()) or "") if found is None else found
+
+    def _text(self, path: str | None) -> str | None:
+        if path is None:
+            return None
+        labels = path.split("/")[1:]
+        met, chosen = [0], [not labels]  # how many labels of the path lead to a container, -1 off the path
+        for c in self.containers[1:]:
+            k = met[c.parent]
+            met.append(k + 1 if 0 <= k < len(labels) and labels[k] == c.label else -1)
+            chosen.append(chosen[c.parent] or met[-1] == len(labels))
+        return "\n".join(t for t, inside, _ in self.blocks if chosen[inside]) if any(chosen) else None
 
 
 def _label(tag: str, names: str) -> str:
-    first = re.sub(r"\d+", "", names.split()[0]).strip("-_") if names.split() else ""
+    first = re.sub(r"\d+", "", names.split()[0]).strip("-_").replace("/", "") if names.split() else ""
     return f"{tag}.{first}" if first else tag
 
 
@@ -112,7 +157,7 @@ def _read(html: str | None, kept: set[int]) -> tuple[Page, int | None]:
     left_out: dict[int, int] = {}
     partly: set[int] = set()
     first_article = None
-    page, stack, parts, linked = Page(containers=[""]), [Node("", "", False, False, 0)], [], 0
+    page, stack, parts, linked = Page(), [Node("", False, False)], [], 0
     html = html or ""
     at = 0
 
@@ -121,7 +166,7 @@ def _read(html: str | None, kept: set[int]) -> tuple[Page, int | None]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                page.blocks.append((text, tuple(n.number for n in stack if n.number >= 0), linked))
+                page.blocks.append((text, stack[-1].inside, linked))
             parts.clear()
         linked = 0
 
@@ -181,11 +226,10 @@ def _read(html: str | None, kept: set[int]) -> tuple[Page, int | None]:
             partly.add(sign)
         if tag in ("article", "main") and first_article is None and (mark >= 0 or not around):
             first_article = mark
-        node = Node(tag, f"{above.path}/{_label(tag, found.get('class') or '')}" if tag in CONTAINERS else above.path,
-                    around, above.link or tag == "a", mark=mark)
+        node = Node(tag, around, above.link or tag == "a", above.inside, mark)
         if tag in CONTAINERS and not around:
-            node.number = len(page.containers)
-            page.containers.append(node.path)
+            node.inside = len(page.containers)
+            page.containers.append(Container(above.inside, tag, _label(tag, found.get("class") or "")))
         if tag in RAW:
             end = re.compile(f"</{tag}\\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)

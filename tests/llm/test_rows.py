@@ -199,3 +199,26 @@ def test_main_text_inside_wrappers_named_after_surroundings(wrapper):
         assert page.text(page.best()) == "The whole text."
     page = main_text.parse('<body><article>Short.</article><div class="comments-area"><article>A much longer comment.</article></div></body>')
     assert page.text(page.best()) == "Short."
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article><h1>Title</h1><p>Lead</p><div class="body">A much longer text.</div></article>', "Title\nLead\nA much longer text."),
+    ('<main><section class="a">The first and longest.</section><section class="b">Second.</section></main>', "The first and longest.\nSecond."),
+    ('<body><div class="post"><h2>Title</h2><div class="w-1/2">A text.</div></div><div><a href="/">Other pages of this site</a></div></body>', "Title\nA text."),
+])
+def test_main_text_is_the_whole_article(html, text):
+    page = main_text.parse(html)
+    assert page.text(page.best()) == text
+
+
+def test_deep_pages_take_memory_in_proportion():
+    page = main_text.parse("<div>x" * 3000)
+    assert len(page.containers) == 3001 and page.text(page.best()).count("x") > 0
+    assert sum(len(b) for b in page.blocks) == 9000
+
+
+def test_lines_that_one_document_repeats_with_other_fields_stay(spark):
+    own = "\n".join(f"Game {i} was won by the team of {name}" for i, name in enumerate(("Anna", "Bert", "Carl", "Dora")))
+    rows = [(1, own), (2, "Something else entirely."), *((3 + i, f"Round {i} was lost by the team of {n}") for i, n in enumerate("ABCD"))]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == own and not any(got[i] for i in range(3, 7))
