@@ -26,18 +26,25 @@ def _total(amount: Column) -> Column:
 
 
 def gmv_ledger(history: DataFrame) -> DataFrame:
-    """``gmv_date``, ``subsidiary`` and ``amount`` that each version adds or takes away, with the
-    ``known_on`` day and the ``version_type``. Versions without a GMV date lie nowhere."""
+    """``gmv_date``, ``subsidiary``, ``amount`` and ``purchases`` (1 or -1) that each version adds or
+    takes away, with the ``known_on`` day and the ``version_type``. Versions without a GMV date lie nowhere."""
     before = Window.partitionBy("purchase_id").orderBy("version_number")
-    place = F.struct("gmv_date", "subsidiary", F.col("gmv_amount").cast(SUM).alias("amount"))
+    place = F.struct("gmv_date", "subsidiary", F.col("gmv_amount").cast(SUM).alias("amount"), F.lit(1).alias("purchases"))
     left = F.lag(place).over(before)
     moves = history.select(
         "version_type", F.col("transaction_date").alias("known_on"),
         F.array(place, F.struct(left["gmv_date"].alias("gmv_date"), left["subsidiary"].alias("subsidiary"),
-                                (-left["amount"]).cast(SUM).alias("amount"))).alias("moves"))
+                                (-left["amount"]).cast(SUM).alias("amount"), F.lit(-1).alias("purchases"))).alias("moves"))
     return moves.select("version_type", "known_on", F.inline("moves")).where("gmv_date is not null")
 
 
+def gmv_daily_changes(history: DataFrame) -> DataFrame:
+    """What each ingestion day (``known_on``) changed in the daily ``gmv`` and ``purchases`` of a
+    release ``date`` and ``subsidiary``. Summed up to a day, the changes give the daily GMV as of that day."""
+    return gmv_ledger(history).groupBy("known_on", F.col("gmv_date").alias("date"), "subsidiary").agg(
+        _total(F.col("amount")).alias("gmv"), F.sum("purchases").alias("purchases")).where("gmv != 0 or purchases != 0")
+
+
 def gmv_close_reconciliation(history: DataFrame) -> DataFrame:
     """Each release month's GMV by subsidiary at the month's close and now, and what changed in between.
 

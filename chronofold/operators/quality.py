@@ -310,16 +310,13 @@ def check_consecutive_differ(history: DataFrame) -> DataFrame:
 
     The preceding version is the highest lower number present for the purchase.
     """
-    versions = history.select("purchase_id", "version_number").distinct()
-    w = Window.partitionBy("purchase_id").orderBy("version_number")
-    preceding = versions.withColumn("previous_version", F.lag("version_number").over(w)).where(
-        F.col("previous_version").isNotNull())
-    hashes = (history.where(F.col("payload_hash").isNotNull())
-              .select("purchase_id", "version_number", "payload_hash").distinct())
-    cur = hashes.join(preceding, ["purchase_id", "version_number"])
-    prev = hashes.select("purchase_id", F.col("version_number").alias("previous_version"), "payload_hash")
-    return (cur.join(prev, ["purchase_id", "previous_version", "payload_hash"], "left_semi")
-            .select("purchase_id", "version_number", "previous_version").distinct())
+    # Dealt by purchase once, which serves the grouping and the window.
+    numbered = history.where("purchase_id is not null and version_number is not null").repartition("purchase_id")
+    versions = numbered.groupBy("purchase_id", "version_number").agg(F.collect_set("payload_hash").alias("hashes"))
+    order = Window.partitionBy("purchase_id").orderBy("version_number")
+    compared = versions.select("purchase_id", "version_number", F.lag("version_number").over(order).alias("previous_version"),
+                               F.arrays_overlap("hashes", F.lag("hashes").over(order)).alias("same"))
+    return compared.where("same and previous_version is not null").drop("same")
 
 
 def check_snapshot_prefix(earlier: DataFrame, later: DataFrame) -> DataFrame:

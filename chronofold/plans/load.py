@@ -26,6 +26,7 @@ from chronofold.operators.versions import backfill_versions, latest_versions, ne
 from chronofold.sources.tables import (
     Snapshot,
     as_date,
+    changes_outweigh_copy,
     discard_snapshots_from,
     land_change_feed,
     mark_days,
@@ -39,6 +40,7 @@ from chronofold.sources.tables import (
     remove_own_folder,
     remove_replaced_snapshots,
     scan_table,
+    snapshot_parts,
     write_history_day,
     write_history_days,
     write_state_snapshot,
@@ -59,6 +61,11 @@ DateLike = dt.date | str
 STATE_NAMES = [s.name for s in (*GMV_FEEDS, ITEM_FEED_BY_ITEM, VERSION_STATE)]
 
 
+def state_specs(item_key: str) -> tuple[FeedSpec, FeedSpec, FeedSpec]:
+    """The feeds in their order, items under the key by which purchases find them."""
+    return PURCHASE_FEED, ITEM_FEED if item_key == "purchase_id" else ITEM_FEED_BY_ITEM, EXTRA_INFO_FEED
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The three GMV change feeds as DataFrames, wherever they are read from."""
@@ -79,8 +86,7 @@ class Feeds:
         return cls(*[read_landed_feed(spark, s, f"{root.rstrip('/')}/{s.name}") for s in GMV_FEEDS])
 
     def by_spec(self, item_key: str = "purchase_id") -> list[tuple[DataFrame, FeedSpec]]:
-        items = ITEM_FEED if item_key == "purchase_id" else ITEM_FEED_BY_ITEM
-        return [(self.purchases, PURCHASE_FEED), (self.items, items), (self.extras, EXTRA_INFO_FEED)]
+        return list(zip((self.purchases, self.items, self.extras), state_specs(item_key)))
 
     def of_purchases(self, keys: DataFrame) -> "Feeds":
         """Only the rows of the purchases in ``keys``, cut before anything is ranked or joined."""
@@ -146,15 +152,15 @@ def land_change_feeds(spark: SparkSession, feeds: Feeds, root: str) -> DataFrame
 
 # --------------------------------------------------------------------------- feed states
 
-def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike) -> tuple[
-        dict[str, DataFrame], list[Snapshot], dict[str, str]]:
+def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike) -> tuple[list[Snapshot], dict[str, str]]:
     """Bring the three feed states to the end of ``day`` and write them as new,
-    not yet published snapshots.
+    not yet published snapshots. Returns them and how each was made.
 
     When ``day`` is after the newest published snapshot, only rows in
-    ``(snapshot day, day]`` are folded into it, skipped days included. Otherwise
-    the state is rebuilt from all rows up to ``day``, so a rerun never sees the
-    future. A feed with no rows yet has an empty state.
+    ``(snapshot day, day]`` are folded into it, skipped days included: their newest event per
+    key is written beside the saved copy, or merged with it into a new copy once such changes
+    have grown to half its size. Otherwise the state is rebuilt from all rows up to ``day``, so
+    a rerun never sees the future. A feed with no rows yet has an empty state.
     """
     d = as_date(day)
 
@@ -162,25 +168,24 @@ def refresh_feed_states(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: D
         newest = newest_snapshot(spark, wh.states, spec.name)
         if newest is None or d <= newest.state_date:
             return write_state_snapshot(state_as_of(df, spec, d), spec, wh.states, d), "rebuild"
-        folded = fold_state(read_snapshot(spark, newest, spec), df, spec, newest.state_date, d)
-        return write_state_snapshot(folded, spec, wh.states, d), "fold"
+        if changes_outweigh_copy(spark, newest):
+            merged = fold_state(read_snapshot(spark, newest, spec), df, spec, newest.state_date, d)
+            return write_state_snapshot(merged, spec, wh.states, d), "fold"
+        since = df.where(F.col(spec.day) > F.lit(newest.state_date))
+        return write_state_snapshot(state_as_of(since, spec, d), spec, wh.states, d, base=newest), "fold"
 
     # The three feeds are independent, so their snapshots are written as
     # concurrent Spark jobs from driver threads.
     with ThreadPoolExecutor(max_workers=len(GMV_FEEDS)) as pool:
         done = list(pool.map(lambda pair: refresh(*pair), feeds.by_spec(wh.item_key)))
-    states, snaps, modes = {}, [], {}
-    for (_, spec), (snap, mode) in zip(feeds.by_spec(wh.item_key), done):
-        snaps.append(snap)
-        modes[spec.name] = mode
-        states[spec.name] = read_snapshot(spark, snap, spec)
-    return states, snaps, modes
+    return [snap for snap, _ in done], {snap.feed: mode for snap, mode in done}
 
 
 def feed_state_summary(spark: SparkSession, snapshots: list[Snapshot]) -> DataFrame:
     """One row per feed: ``(feed, state_date, keys)`` counted from the written snapshot."""
     specs = {s.name: s for s in (*GMV_FEEDS, ITEM_FEED_BY_ITEM)}
-    parts = [read_snapshot(spark, s, specs[s.feed]).agg(F.count(F.lit(1)).alias("keys"))
+    parts = [spark.read.schema(specs[s.feed].schema).parquet(*snapshot_parts(spark, s))
+             .agg(F.count_distinct(specs[s.feed].key).alias("keys"))
              .select(F.lit(s.feed).alias("feed"), F.lit(s.state_date).alias("state_date"), "keys")
              for s in snapshots]
     out = parts[0]
@@ -192,7 +197,7 @@ def feed_state_summary(spark: SparkSession, snapshots: list[Snapshot]) -> DataFr
 def refresh_feed_state(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike) -> DataFrame:
     """Refresh and publish the three feed states at ``day``; the previous snapshot
     stays current until the new ones are completely written."""
-    _, snaps, _ = refresh_feed_states(spark, feeds, wh, day)
+    snaps, _ = refresh_feed_states(spark, feeds, wh, day)
     publish_snapshots(spark, wh.states, snaps)
     return feed_state_summary(spark, snaps)
 
@@ -209,17 +214,20 @@ def load_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: DateLike,
     The new states are written but not published.
     """
     d = as_date(day)
-    states, snaps, modes = refresh_feed_states(spark, feeds, wh, d)
-    header_state = states[PURCHASE_FEED.name]
+    snaps, modes = refresh_feed_states(spark, feeds, wh, d)
+    header, item, extra = [(snap, spec) for snap, (_, spec) in zip(snaps, feeds.by_spec(wh.item_key))]
+    by_purchase = wh.item_key == "purchase_id"
     # The day's touched keys feed both the candidates and the anchor lookup; they
     # are kept for the length of this load instead of being recomputed per use.
-    if wh.item_key == "purchase_id":
+    if by_purchase:
         affected = affected_keys(feeds.purchases, feeds.items, feeds.extras, d)
     else:
-        affected = affected_by_item(feeds.purchases, feeds.items, feeds.extras, header_state, d)
+        affected = affected_by_item(feeds.purchases, feeds.items, feeds.extras, read_snapshot(spark, *header), d)
     affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        candidates = assemble_candidates(*states.values(), affected, wh.item_key)
+        states = [read_snapshot(spark, *header, affected), read_snapshot(spark, *item, affected if by_purchase else None),
+                  read_snapshot(spark, *extra, affected)]
+        candidates = assemble_candidates(*states, affected, wh.item_key)
         stored = history if history is not None else _versions_before(spark, wh, d)
         # The day's folder is replaced while earlier days are read: the partition filter
         # keeps the two apart, so no staging copy is needed.
@@ -292,13 +300,12 @@ def retire_state_snapshots(spark: SparkSession, feeds: Feeds, wh: Warehouse, day
     """
     made = []
     for day in days:
-        _, snapshots, _ = refresh_feed_states(spark, feeds, wh, day)
+        snapshots, _ = refresh_feed_states(spark, feeds, wh, day)
         publish_snapshots(spark, wh.states, snapshots)
         keys = {r.feed: r["keys"] for r in feed_state_summary(spark, snapshots).collect()}
         made += [(s, keys[s.feed]) for s in snapshots]
-    for name in {s.feed for s, _ in made}:
-        remove_replaced_snapshots(spark, wh.states, name)
-    return spark.createDataFrame([(s.feed, s.state_date, n, path_exists(spark, s.path)) for s, n in made],
+    gone = {s for name in {s.feed for s, _ in made} for s in remove_replaced_snapshots(spark, wh.states, name)}
+    return spark.createDataFrame([(s.feed, s.state_date, n, s not in gone) for s, n in made],
                                  "feed string, state_date date, keys bigint, kept boolean")
 
 
@@ -427,7 +434,7 @@ def gated_catch_up(spark: SparkSession, feeds: Feeds, wh: Warehouse,
         if good:
             _retire_version_state(spark, wh, waiting[0])
             write_history_days(spark, staged.where(F.col("transaction_date") <= F.lit(good[-1])), wh.history, waiting[0], wh.fmt)
-            publish_snapshots(spark, wh.states, refresh_feed_states(spark, feeds, wh, good[-1])[1])
+            publish_snapshots(spark, wh.states, refresh_feed_states(spark, feeds, wh, good[-1])[0])
             mark_days(spark, wh.loaded, good)
         if not gate.passed:
             _reject(spark, wh, waiting[len(good)], gate)

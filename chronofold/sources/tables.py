@@ -5,7 +5,9 @@ Layout under a warehouse root (every path is an argument, nothing is fixed):
 * ``history/transaction_date=YYYY-MM-DD/`` - the GMV history, one folder per
   ingestion day. A load replaces only its own day's folder.
 * ``state/<feed>/state_date=YYYY-MM-DD/run=<id>/`` - feed-state snapshots. Each
-  write goes to a fresh folder, so the snapshot being read is never touched.
+  write goes to a fresh folder, so the snapshot being read is never touched. A
+  snapshot may hold only the keys that changed; ``_parts`` then names the folders
+  that hold the rest.
 * ``state/_published/`` - an append-only log of published and discarded
   snapshots. A snapshot is readable only once its publish row exists, so a
   crash mid-write can never expose a partial state.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.functions.columns import utc_date
+from chronofold.operators.state import latest_state
 from chronofold.spec import HISTORY_SCHEMA, FeedSpec
 
 DateLike = dt.date | str
@@ -208,20 +211,50 @@ class Snapshot:
     path: str
 
 
+#: Lists the folders of a snapshot that adds to an earlier one, relative to the feed's folder.
+PARTS_FILE = "_parts"
 #: Snapshot folders that this process wrote; only these may be removed again.
 _written_here: set[str] = set()
 
 
-def write_state_snapshot(state: DataFrame, spec: FeedSpec, state_root: str, day: DateLike) -> Snapshot:
+def write_state_snapshot(state: DataFrame, spec: FeedSpec, state_root: str, day: DateLike,
+                         base: Snapshot | None = None) -> Snapshot:
     """Write a feed state to a fresh snapshot folder. It is not readable as the
-    current state until :func:`publish_snapshots` records it."""
+    current state until :func:`publish_snapshots` records it.
+
+    With ``base``, ``state`` holds only the keys that changed since that snapshot, and what is
+    written follows their number; the base's folders stay part of the new snapshot.
+    """
     run = uuid.uuid4().hex[:12]
     folder = f"{_snapshot_folder(state_root, spec.name, as_date(day))}/run={run}"
     state.select(*spec.columns).write.mode("errorifexists").parquet(folder)
+    if base is not None:
+        feed_root = f"{state_root.rstrip('/')}/{spec.name}/"
+        names = [p.removeprefix(feed_root) for p in [*snapshot_parts(state.sparkSession, base), folder]]
+        _write_text(state.sparkSession, f"{folder}/{PARTS_FILE}", "\n".join(names))
     _written_here.add(folder)
     return Snapshot(spec.name, as_date(day), folder)
 
 
+def snapshot_parts(spark: SparkSession, snapshot: Snapshot) -> list[str]:
+    """The folders that make up a snapshot, the last whole copy first."""
+    listed = f"{snapshot.path}/{PARTS_FILE}"
+    if not path_exists(spark, listed):
+        return [snapshot.path]
+    feed_root = snapshot.path.rsplit("/state_date=", 1)[0]
+    return [f"{feed_root}/{name}" for name in _read_text(spark, listed).splitlines()]
+
+
+def changes_outweigh_copy(spark: SparkSession, snapshot: Snapshot) -> bool:
+    """Whether the changes since a snapshot's last whole copy take over half as many bytes as that copy.
+
+    Writing a whole copy then, and only then, keeps all writing in proportion to the changes and
+    reading within one and a half times the state.
+    """
+    whole, *changes = [_bytes_under(spark, part) for part in snapshot_parts(spark, snapshot)]
+    return 2 * sum(changes) > whole
+
+
 def _snapshot_folder(state_root: str, feed: str, day: dt.date) -> str:
     return f"{state_root.rstrip('/')}/{feed}/state_date={day.isoformat()}"
 
@@ -235,6 +268,27 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    out.write(text.encode())
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _bytes_under(spark: SparkSession, path: str) -> int:
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def publish_snapshots(spark: SparkSession, state_root: str, snapshots: Iterable[Snapshot]) -> None:
     """Make written snapshots current. Each publish is an empty marker file whose
     name records the day, a sequence number and the snapshot's run folder, so the
@@ -275,28 +329,42 @@ def newest_snapshot(spark: SparkSession, state_root: str, feed: str, before: Dat
 
 
 def remove_replaced_snapshots(spark: SparkSession, state_root: str, feed: str) -> list[Snapshot]:
-    """Delete a feed's published snapshots that a newer published one has replaced.
+    """Retire a feed's published snapshots that a newer published one has replaced, and delete
+    their folders unless a remaining snapshot still builds on them.
 
-    Only snapshots that this process wrote are deleted. Each is struck off the log first, so a
-    reader never picks a folder that is going away. Returns what was deleted.
+    Only snapshots that this process wrote are touched. Each is struck off the log first, so a
+    reader never picks a folder that is going away. Returns what was retired.
     """
     current = newest_snapshot(spark, state_root, feed)
+    if current is None:
+        return []
     marks = _markers(spark, state_root, feed)
-    gone = {m[3] for m in marks if m[0] == "remove"}
-    removed = []
-    for kind, day, _, *run in marks:
-        if kind != "publish" or current is None or run[0] in gone:
-            continue
-        old = Snapshot(feed, as_date(day), f"{_snapshot_folder(state_root, feed, as_date(day))}/run={run[0]}")
-        if old.path != current.path and old.path in _written_here:
-            _touch(spark, f"{_log_folder(state_root, feed)}/remove__{day}__{time.time_ns()}__{run[0]}")
+    struck = {m[3] for m in marks if m[0] == "remove"}
+    published = {m[3]: Snapshot(feed, as_date(m[1]), f"{_snapshot_folder(state_root, feed, as_date(m[1]))}/run={m[3]}")
+                 for m in marks if m[0] == "publish"}
+    ours = {run: s for run, s in published.items() if s.path in _written_here}
+    replaced = {run: s for run, s in ours.items() if run not in struck and s.path != current.path}
+    for run, old in replaced.items():
+        _touch(spark, f"{_log_folder(state_root, feed)}/remove__{old.state_date.isoformat()}__{time.time_ns()}__{run}")
+    needed = {part for run, s in published.items() if run not in struck and run not in replaced
+              for part in snapshot_parts(spark, s)}
+    for old in ours.values():
+        if old.path not in needed:
             remove_own_folder(spark, old.path)
-            removed.append(old)
-    return removed
-
-
-def read_snapshot(spark: SparkSession, snapshot: Snapshot, spec: FeedSpec) -> DataFrame:
-    return scan_table(spark, snapshot.path, spec.schema).select(*spec.columns)
+            _written_here.discard(old.path)
+    return list(replaced.values())
+
+
+def read_snapshot(spark: SparkSession, snapshot: Snapshot, spec: FeedSpec, keys: DataFrame | None = None) -> DataFrame:
+    """A snapshot's rows, one per key. Where it is made of a copy and later changes, the newest
+    event of each key wins; ``keys`` then cuts the rows before they are compared."""
+    parts = snapshot_parts(spark, snapshot)
+    rows = spark.read.schema(spec.schema).parquet(*parts).select(*spec.columns)
+    if len(parts) == 1:
+        return rows
+    if keys is not None:
+        rows = rows.join(keys.select(spec.key), spec.key, "left_semi").select(*spec.columns)
+    return latest_state(rows, spec)
 
 
 def mark_days(spark: SparkSession, folder: str, days: Iterable[DateLike]) -> None:

@@ -109,21 +109,21 @@ PAYLOAD_FIELDS = (
     "gmv_amount",
 )
 
-# What change_reason can say, in its order, and when. ``now`` and ``then`` are a version and the
-# one before it; ``part_arrived`` is true when fewer components are missing than then.
-CHANGE_RULES = {
-    "RELEASE_DATE_CHANGED": "now.release_date IS DISTINCT FROM then.release_date",
-    "ORDER_DATE_CHANGED": "now.order_date IS DISTINCT FROM then.order_date",
-    "STATUS_CHANGED": "now.purchase_status IS DISTINCT FROM then.purchase_status",
-    "VALUE_CORRECTED": "now.purchase_gross_value IS DISTINCT FROM then.purchase_gross_value",
-    "QUANTITY_CORRECTED": "now.item_quantity IS DISTINCT FROM then.item_quantity",
-    "BUYER_CHANGED": "now.buyer_id IS DISTINCT FROM then.buyer_id",
-    "PRODUCER_CHANGED": "now.producer_id IS DISTINCT FROM then.producer_id",
-    "PRODUCT_CHANGED": "now.product_id IS DISTINCT FROM then.product_id",
-    "SUBSIDIARY_ARRIVED_LATE": "then.subsidiary <=> 'UNKNOWN' AND now.subsidiary IS DISTINCT FROM 'UNKNOWN'",
-    "SUBSIDIARY_RESTATED": "NOT then.subsidiary <=> 'UNKNOWN' AND now.subsidiary IS DISTINCT FROM then.subsidiary",
-    "LATE_COMPONENT_ARRIVED": "part_arrived",
+# What change_reason says when a field differs from the version before, in its order.
+FIELD_REASONS = {
+    "release_date": "RELEASE_DATE_CHANGED",
+    "order_date": "ORDER_DATE_CHANGED",
+    "purchase_status": "STATUS_CHANGED",
+    "purchase_gross_value": "VALUE_CORRECTED",
+    "item_quantity": "QUANTITY_CORRECTED",
+    "buyer_id": "BUYER_CHANGED",
+    "producer_id": "PRODUCER_CHANGED",
+    "product_id": "PRODUCT_CHANGED",
 }
+# A changed subsidiary either was unknown before or is restated; a part that arrives late comes last.
+REASON_SUBSIDIARY_LATE = "SUBSIDIARY_ARRIVED_LATE"
+REASON_SUBSIDIARY_RESTATED = "SUBSIDIARY_RESTATED"
+REASON_PART_ARRIVED = "LATE_COMPONENT_ARRIVED"
 REASON_NEW = "NEW"
 
 VERSION_INITIAL = "INITIAL"

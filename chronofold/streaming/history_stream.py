@@ -4,18 +4,20 @@ The three landed feeds are read with Structured Streaming (file sources with the
 declared schemas) and unioned into one stream tagged by feed. Each micro-batch,
 in ``foreachBatch``:
 
-1. The batch's rows are appended to a bronze copy of each feed, in a folder named
-   by the batch id, so a re-executed batch overwrites itself instead of adding
-   duplicates.
+1. The batch's rows are appended to a bronze copy of each feed, by ingestion day, in a
+   folder named by the batch id, so a re-executed batch overwrites itself instead of
+   adding duplicates.
 2. An ingestion day is *closed* once a later day has been seen. Closed days not
    yet loaded are loaded in day order as one set-based replay from the first of
    them, cut to the last closed day, which gives exactly the rows of loading them
-   one by one. Rows that arrive for a day already loaded trigger a replay from
-   that day, so nothing is ever dropped for lateness (no ``withWatermark``: late
-   corrections are the point of the model).
-3. The daily GMV table is refreshed incrementally from the new versions.
-
-Progress (loaded days, daily-table snapshots) lives in the warehouse and the
+   one by one. It reads the feed states saved at the last load and the bronze rows of
+   the days since, not all rows ever landed. Rows that arrive for a day already loaded
+   trigger a replay from that day, so nothing is ever dropped for lateness (no
+   ``withWatermark``: late corrections are the point of the model).
+3. What each closed day changed in the daily GMV is stored under that day; the daily
+   table, now or as of any closed day, is the sum of those changes.
+
+Progress (loaded days, feed states) lives in the warehouse and the
 stream's checkpoint, so a stopped stream resumes at the first unprocessed day.
 When the input is exhausted the last open day is closed too.
 """
@@ -23,32 +25,34 @@ When the input is exhausted the last open day is closed too.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronofold.operators.serving import gmv_daily
-from chronofold.operators.versions import latest_versions
-from chronofold.plans.load import Feeds, Warehouse, land_change_feeds, replay_from_day
+from chronofold.operators.closing import gmv_daily_changes
+from chronofold.plans.load import Feeds, Warehouse, land_change_feeds, refresh_feed_states, replay_from_day, state_specs
 from chronofold.sources.tables import (
     fresh_folder,
     list_dirs,
     mark_days,
     marked_days,
-    path_exists,
+    newest_snapshot,
+    publish_snapshots,
     read_history,
-    scan_table,
+    read_snapshot,
+    scan_optional_table,
 )
 from chronofold.spec import GMV_FEEDS
 
-DAILY_SCHEMA = T.StructType([
+#: What one ingestion day (``known_on``) changed in the daily GMV.
+CHANGES_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("subsidiary", T.StringType()),
     T.StructField("gmv", T.DecimalType(28, 2)),
     T.StructField("purchases", T.LongType()),
+    T.StructField("known_on", T.DateType()),
 ])
 
 
@@ -79,14 +83,17 @@ class HistoryStream:
             parts.append(s)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    def _bronze_feeds(self) -> Feeds:
+    def _feeds_for(self, start: dt.date, end: dt.date) -> Feeds:
+        """What a replay of ``[start, end]`` needs of the feeds: the newest states saved before
+        ``start``, standing for all rows up to their day, and the bronze rows landed since."""
         frames = []
-        for spec in GMV_FEEDS:
-            path = f"{self.bronze}/{spec.name}"
-            if path_exists(self.spark, path) and list_dirs(self.spark, path):
-                frames.append(scan_table(self.spark, path).select(*spec.columns))
-            else:
-                frames.append(self.spark.createDataFrame([], spec.schema))
+        for feed, spec in zip(GMV_FEEDS, state_specs(self.wh.item_key)):
+            landed = scan_optional_table(self.spark, f"{self.bronze}/{feed.name}", spec.schema).select(*spec.columns)
+            rows = landed.where(F.col(spec.day) <= F.lit(end))
+            saved = newest_snapshot(self.spark, self.wh.states, spec.name, before=start)
+            if saved is not None:
+                rows = read_snapshot(self.spark, saved, spec).unionByName(rows.where(F.col(spec.day) > F.lit(saved.state_date)))
+            frames.append(rows)
         return Feeds(*frames)
 
     # ------------------------------------------------------------------ progress
@@ -102,53 +109,28 @@ class HistoryStream:
 
     def _load_range(self, start: dt.date, end: dt.date, known_days: list[dt.date]) -> None:
         """Load every ingestion day in ``[start, end]`` as one replay from ``start``."""
-        replay_from_day(self.spark, self._bronze_feeds().through(end), self.wh, start)
+        feeds = self._feeds_for(start, end)
+        replay_from_day(self.spark, feeds, self.wh, start)
         done = [d for d in known_days if start <= d <= end]
         if self.keep_daily:
-            self._refresh_daily(start, end)
+            self._refresh_daily(done)
+        # The replay retired the states from ``start`` on; those left are the ones read above.
+        publish_snapshots(self.spark, self.wh.states, refresh_feed_states(self.spark, feeds, self.wh, end)[0])
         self._mark(done)
 
-    def _refresh_daily(self, start: dt.date, through: dt.date) -> None:
-        """Write the daily GMV table as of ``through`` from the newest table older
-        than ``start`` (which the load left valid) and the versions written since,
-        so only purchases that changed are touched."""
+    def _refresh_daily(self, days: list[dt.date]) -> None:
+        """Store what each of ``days`` changed in the daily GMV, in place of what was stored for it.
+        Only the purchases that those days touched are read. A day without changes gets a row of
+        nothing, so that what an earlier load stored for it goes too."""
         history = read_history(self.spark, self.wh.history, fmt=self.wh.fmt)
-        previous = self._newest_daily(before=start)
-        if previous is None:
-            table = gmv_daily(latest_versions(history))
-        else:
-            prev_day, prev_path = previous
-            changed = history.where((F.col("transaction_date") > F.lit(prev_day))
-                                    & (F.col("transaction_date") <= F.lit(through))).select("purchase_id").distinct()
-            scoped = history.join(changed, "purchase_id", "left_semi")
-            old = latest_versions(scoped.where(F.col("transaction_date") <= F.lit(prev_day)))
-            new = latest_versions(scoped.where(F.col("transaction_date") <= F.lit(through)))
-            delta = (gmv_daily(new).select("date", "subsidiary", "gmv", "purchases")
-                     .unionByName(gmv_daily(old).select("date", "subsidiary", (-F.col("gmv")).alias("gmv"),
-                                                        (-F.col("purchases")).alias("purchases"))))
-            base = scan_table(self.spark, prev_path, DAILY_SCHEMA)
-            table = (base.unionByName(delta).groupBy("date", "subsidiary")
-                     .agg(F.sum("gmv").cast("decimal(28,2)").alias("gmv"), F.sum("purchases").alias("purchases"))
-                     .where(F.col("purchases") != 0))
-        (table.select(*DAILY_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.daily_root}/from={start.isoformat()}__through={through.isoformat()}__at={time.time_ns()}"))
-
-    def _newest_daily(self, before: dt.date | None = None) -> tuple[dt.date, str] | None:
-        """The latest valid daily table, or the latest dated before a day.
-
-        A table is out of date once a later load started on or before its day, as late rows then
-        changed what was known on that day.
-        """
-        tables = []
-        for name in list_dirs(self.spark, self.daily_root):
-            start, through, at = [part.split("=", 1)[1] for part in name.split("__")]
-            tables.append((dt.date.fromisoformat(through), int(at), dt.date.fromisoformat(start), name))
-        valid = [t for t in tables if (before is None or t[0] < before)
-                 and not any(other[1] > t[1] and other[2] <= t[0] for other in tables)]
-        if not valid:
-            return None
-        day, _, _, name = max(valid)
-        return day, f"{self.daily_root}/{name}"
+        first, last = min(days), max(days)
+        loaded = history.where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+        scoped = history.where(F.col("transaction_date") <= F.lit(last)).join(
+            loaded.select("purchase_id").distinct(), "purchase_id", "left_semi")
+        changes = gmv_daily_changes(scoped).where(F.col("known_on") >= F.lit(first))
+        empty = self.spark.createDataFrame([(None, None, None, 0, d) for d in days], CHANGES_SCHEMA)
+        (changes.select(*CHANGES_SCHEMA.fieldNames()).unionByName(empty).hint("rebalance", "known_on")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("known_on").parquet(self.daily_root))
 
     def _catch_up(self, batch_days: list[dt.date], all_days: list[dt.date], close_all: bool) -> None:
         """Load the days that became closed, or replay from a loaded day that just
@@ -177,7 +159,8 @@ class HistoryStream:
         batch = batch.persist()
         for spec in GMV_FEEDS:
             rows = batch.where(F.col("_feed") == spec.name).select(*spec.columns)
-            rows.write.mode("overwrite").parquet(f"{self.bronze}/{spec.name}/batch={batch_id}")
+            (rows.hint("rebalance", spec.day).write.mode("overwrite").partitionBy(spec.day)
+             .parquet(f"{self.bronze}/{spec.name}/batch={batch_id}"))
         batch_days = sorted(r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None)
         batch.unpersist()
         # Marked only after the bronze write, so a crash here re-runs the batch.
@@ -199,11 +182,14 @@ class HistoryStream:
     def history(self) -> DataFrame:
         return read_history(self.spark, self.wh.history, fmt=self.wh.fmt)
 
-    def daily(self) -> DataFrame:
-        newest = self._newest_daily()
-        if newest is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return scan_table(self.spark, newest[1], DAILY_SCHEMA).orderBy("date", "subsidiary")
+    def daily(self, as_of: dt.date | None = None) -> DataFrame:
+        """The daily GMV by subsidiary, now or as it was known at the end of a closed day."""
+        changes = scan_optional_table(self.spark, self.daily_root, CHANGES_SCHEMA)
+        if as_of is not None:
+            changes = changes.where(F.col("known_on") <= F.lit(as_of))
+        return (changes.where("date is not null").groupBy("date", "subsidiary")
+                .agg(F.sum("gmv").cast("decimal(28,2)").alias("gmv"), F.sum("purchases").alias("purchases"))
+                .where("purchases != 0").orderBy("date", "subsidiary"))
 
 
 def _stream_over_folder(spark: SparkSession, folder: str, keep_daily: bool) -> HistoryStream:

@@ -82,11 +82,12 @@ def test_refresh_rebuilds_for_past_days_and_folds_forward(spark, scratch):
     wh = load.Warehouse(str(scratch))
     modes = []
     for d in ["2023-04-06", "2023-05-01", "2023-04-05", "2023-05-15"]:
-        states, snaps, mode = load.refresh_feed_states(spark, feeds, wh, d)
+        snaps, mode = load.refresh_feed_states(spark, feeds, wh, d)
         tables.publish_snapshots(spark, wh.states, snaps)
         modes.append(mode["purchase"])
         expected = state_as_of(feeds.purchases, PURCHASE_FEED, d).drop("state_date")
-        assert sorted(map(tuple, states["purchase"].collect())) == sorted(map(tuple, expected.collect()))
+        state = tables.read_snapshot(spark, next(s for s in snaps if s.feed == "purchase"), PURCHASE_FEED)
+        assert sorted(map(tuple, state.collect())) == sorted(map(tuple, expected.collect()))
     assert modes == ["rebuild", "fold", "rebuild", "fold"]
 
 
@@ -123,7 +124,7 @@ def test_replay_retires_state_snapshots_from_its_start(spark, scratch):
     feeds = _feeds(spark)
     wh = load.Warehouse(str(scratch))
     for d in ["2023-04-10", "2023-05-02"]:
-        _, snaps, _ = load.refresh_feed_states(spark, feeds, wh, d)
+        snaps, _ = load.refresh_feed_states(spark, feeds, wh, d)
         tables.publish_snapshots(spark, wh.states, snaps)
     load.replay_from_day(spark, feeds, wh, "2023-04-25")
     assert tables.newest_snapshot(spark, wh.states, "purchase").state_date == dt.date(2023, 4, 10)
@@ -286,3 +287,27 @@ def test_a_load_from_the_version_snapshot_equals_one_from_the_history(spark, scr
     assert _rows(tables.read_history(spark, wh.history, fmt="orc")) == expected
     load.daily_load(spark, feeds, wh, "2023-04-20")
     assert tables.newest_snapshot(spark, wh.states, "latest_version") is None
+
+
+def test_a_small_day_on_a_large_state_writes_only_its_own_keys(spark, scratch):
+    """20,000 made-up purchases, then days that touch one to three of them."""
+    wh = load.Warehouse(str(scratch))
+    template = spark.createDataFrame([PURCHASES[0]], PURCHASE_FEED.schema)
+    many = template.drop("purchase_id").crossJoin(spark.range(1000, 21000).withColumnRenamed("id", "purchase_id"))
+    base, items, extras = _feeds(spark).purchases, _feeds(spark).items, _feeds(spark).extras
+    purchases = base.unionByName(many.select(*base.columns)).persist()
+    feeds = load.Feeds(purchases, items, extras)
+    sizes, live = {}, []
+    for day in ["2023-04-05", "2023-04-10", "2023-05-02", "2023-05-15"]:
+        snaps, _ = load.refresh_feed_states(spark, feeds, wh, day)
+        tables.publish_snapshots(spark, wh.states, snaps)
+        live = [s for s in snaps if s.feed == "purchase"]
+        sizes[day] = sum(p.stat().st_size for p in Path(live[0].path).rglob("*.parquet"))
+        state = tables.read_snapshot(spark, live[0], PURCHASE_FEED)
+        assert state.exceptAll(state_as_of(purchases, PURCHASE_FEED, day).drop("state_date")).count() == 0
+        assert state.count() == purchases.where(F.col("transaction_date") <= day).select("purchase_id").distinct().count()
+    whole, *later = sizes.values()
+    assert all(10 * size < whole for size in later)
+    # Replaced snapshots go, but not the folders that the current one builds on.
+    assert len(tables.remove_replaced_snapshots(spark, wh.states, "purchase")) == 3
+    assert tables.read_snapshot(spark, live[0], PURCHASE_FEED).count() == 20_000 + 3
