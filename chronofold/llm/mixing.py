@@ -134,11 +134,14 @@ def mix_documents(docs: DataFrame, block_words: int = 1024, seed: int = 7, text:
 
 
 def mixed_sizes(docs: DataFrame, block_words: int = 1024) -> DataFrame:
-    """Each document's size, its source's size and target, and the words the mix takes of it."""
+    """Each document's size, its source's size and target, the words the mix takes of it and, in
+    rising order, the ``slots`` of the schedule that they fill."""
     placed, pieces = mix_documents(docs, block_words)
-    taken = pieces.groupBy("row_key", "copy").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row_key", "copy").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots"))
     return placed.join(taken, ["row_key", "copy"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source",
+        F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
 
 
 def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:

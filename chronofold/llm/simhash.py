@@ -153,7 +153,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Every row's ``doc_id``, ``fp`` and ``component_id``, the smallest doc_id reachable over
-    fingerprints that differ in at most ``max_bits`` bits.
+    fingerprints that differ in at most ``max_bits`` bits, and ``root``, which tells groups
+    apart also where rows of different groups share a doc_id.
 
     Null and empty texts have fingerprint 0 and form a group like any other; rows that
     repeat stay rows of their own; an empty table gives an empty result.
@@ -163,9 +164,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     parts = connected_components(close_links(own.select("fp"), max_bits)).checkpoint()
     linked = own.join(parts, own["fp"] == parts["node"]).select("fp", "root", "least_id")
     heads = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    grouped = linked.join(heads, "root").select("fp", "component_id")
-    per_fp = own.join(grouped, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"))
-    return marked.join(per_fp, "fp").select("doc_id", "fp", "component_id")
+    grouped = linked.join(heads, "root").select("fp", "root", "component_id")
+    per_fp = own.join(grouped, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"),
+                                                    F.coalesce("root", "fp").alias("root"))
+    return marked.join(per_fp, "fp").select("doc_id", "fp", "component_id", "root")
 
 
 def document_components(docs: DataFrame) -> DataFrame:
@@ -175,17 +177,20 @@ def document_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group, that with the smallest doc_id.
+    """Keep one row of each group, one with the smallest doc_id.
 
-    Of rows that share a doc_id one is kept, whatever their texts. Rows without a doc_id can't
-    be told apart and all stay.
+    Rows that share a doc_id are told apart by their fingerprints, so a text stays if no other row
+    has it, whatever its doc_id. Rows without a doc_id can't be told apart and all stay.
     """
     groups = near_duplicates(docs)
     by_id = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_gone"), F.count("*").alias("_n")).where(
         "_gone or _n > 1").checkpoint()
     marked = join_bounded(docs, by_id, ["doc_id"], "left", MOST_BROADCAST)
-    out = marked.where("_gone is null").select(*docs.columns)
-    if by_id.where("not _gone").limit(1).count():
-        out = out.union(marked.where("not _gone").select(*docs.columns).dropDuplicates(["doc_id"]))
+    out = marked.where("_n is null").select(*docs.columns)
+    if by_id.where("_n > 1").limit(1).count():
+        rows = fingerprints(marked.where("_n > 1").select(F.struct(*docs.columns).alias("row"), "text"))
+        heads = groups.where("doc_id = component_id").select("doc_id", "fp", "root").distinct()
+        first = rows.withColumn("doc_id", F.col("row.doc_id")).join(heads, ["doc_id", "fp"]).dropDuplicates(["root"])
+        out = out.union(first.select("row.*"))
     return out

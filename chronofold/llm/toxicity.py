@@ -85,7 +85,14 @@ class Matcher:
         hits, excused = [], []
         for end, (weight, length) in self.automaton.iter(folded):
             (excused if weight is None else hits).append((end - length + 1, end, weight))
-        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused))
+        # In order of their starts, a hit is excused if a phrase that began by then reaches its end.
+        total, reach, phrases = 0.0, -1, iter(sorted(excused, key=lambda span: span[0]))
+        phrase = next(phrases, None)
+        for start, end, weight in sorted(hits):
+            while phrase is not None and phrase[0] <= start:
+                reach, phrase = max(reach, phrase[1]), next(phrases, None)
+            if reach < end:
+                total += weight
         return math.log1p(1000 * max(total, 0.0) / max(len(folded), 200))
 
 

@@ -61,6 +61,13 @@ def test_mix_gives_each_source_its_target_to_the_word(docs):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     assert sum(target.values()) == pytest.approx(sum(r.size for r in rows))
     assert mixing.mixed_sizes(docs.limit(0)).count() == 0
+    # Any stretch of the schedule holds the sources near their shares, so each source's slots are spread over it.
+    slots = {s: sorted({x for r in rows if r.source == s for x in r.slots}) for s in target}
+    n = len({x for own in slots.values() for x in own})
+    for own in slots.values():
+        for end in range(50, n, 50):
+            assert abs(sum(x < end for x in own) - end * len(own) / n) <= 4
+    assert all(bool(r.slots) == (r.taken > 0) for r in rows)
 
 
 def test_mixed_texts_hold_the_words_taken_also_of_repeated_rows(docs):
@@ -87,6 +94,13 @@ def test_fingerprints_and_groups(docs):
     assert left.columns == docs.columns and simhash.document_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays_also_where_doc_ids_repeat(spark):
+    a, b, c, d = [" ".join(f"{x}{i}" for i in range(60)) for x in "abcd"]
+    rows = [(1, a), (5, a), (5, b), (7, b), (9, c), (9, d), (9, d)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, a), (5, b), (9, c), (9, d)]
+
+
 def test_close_links_find_every_pair_of_two_bits(spark):
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 63, 30)
@@ -117,6 +131,17 @@ def test_toxicity_folds_and_excuses():
     assert matcher.density("TR4SH!") > matcher.density("trash " + "fine " * 200) > 0
 
 
+def test_excused_phrases_equal_a_check_of_all_pairs():
+    entries, phrases = {" trash ": 5.0, " can": 3.0, " idi": 4.0}, ("trash can", "can do", "the trash can idiom")
+    matcher, rng = toxicity.Matcher(entries, phrases), np.random.default_rng(3)
+    for _ in range(200):
+        text = toxicity.fold(" ".join(rng.choice(["the", "trash", "can", "do", "idiom", "idiot"], 30)))
+        spans = [(m.start(), m.start() + len(p)) for p in map(toxicity.fold, phrases) for m in re.finditer(f"(?={re.escape(p)})", text)]
+        total = sum(w for e, w in entries.items() for m in re.finditer(f"(?={re.escape(e)})", text)
+                    if not any(a <= m.start() and m.start() + len(e) <= b for a, b in spans))
+        assert matcher.density(text) == pytest.approx(np.log1p(1000 * total / max(len(toxicity.fold(text)), 200)))
+
+
 def test_toxicity_learns_words_from_labels(spark):
     # Insults and labels are made up for the test.
     rng = np.random.default_rng(2)
