@@ -79,17 +79,19 @@ def count_if(cond: Column) -> Column:
 
 
 def salt_hot_keys(big: DataFrame, big_key: str, spread_by: str, small: DataFrame, small_key: str,
-                  hot_rows: int) -> tuple[DataFrame, DataFrame]:
+                  hot_rows: int, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Prepare an equi-join whose big side may hold a hot key.
 
     Keys with more than ``hot_rows`` rows on the big side get ``ceil(n / hot_rows)``
     salts: each big row takes one by hashing ``spread_by``, and the small side's
     rows of that key are copied to every salt. Both sides gain ``_salt``; join on
-    the key and ``_salt``. Rows without a key match nothing and are spread evenly. At most ``rows / hot_rows`` keys can be hot, which bounds
-    the broadcast list of them; other keys keep salt 0 and are not copied.
+    the key and ``_salt``. Rows without a key match nothing and are spread evenly. At most
+    ``rows / hot_rows`` keys can be hot, which bounds the broadcast list of them; other keys
+    keep salt 0 and are not copied. Where ``big`` is costly to make twice, ``counted`` is a
+    cheaper table whose rows per ``big_key`` tell the hot keys.
     """
     hot = F.broadcast(
-        big.where(F.col(big_key).isNotNull()).groupBy(big_key).agg(F.count(F.lit(1)).alias("_n"))
+        (big if counted is None else counted).where(F.col(big_key).isNotNull()).groupBy(big_key).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
         .select(F.col(big_key).alias("_hot"), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")))
     salted_big = (big.join(hot, F.col(big_key) == F.col("_hot"), "left")

@@ -92,3 +92,8 @@ def test_quality_gate_has_no_cartesian_product(stored):
 def test_item_mode_joins_on_the_item_key_only(feeds):
     text = plan(backfill_versions(feeds.purchases, feeds.items, feeds.extras, item_key="prod_item_id"))
     assert not any(f in text for f in FORBIDDEN)
+
+
+def test_item_mode_reads_the_header_timeline_once(feeds):
+    text = plan(backfill_versions(feeds.purchases, feeds.items, feeds.extras, item_key="prod_item_id"))
+    assert sum("purchase_status" in columns for columns in read_schemas(text)) == 1
