@@ -28,8 +28,10 @@ from chronofold.llm.text import join_bounded
 from chronofold.sources.tables import fresh_folder
 
 MOST_TERMS = 1 << 20
-#: Documents with candidates up to which their table is broadcast.
-MOST_BROADCAST = 200_000
+#: Candidates up to which their table is broadcast (under 100 MB, as each takes less than 100 bytes).
+MOST_CANDIDATES = 1_000_000
+#: Documents to drop up to which their ids are broadcast (under 50 MB).
+MOST_BROADCAST = 1_000_000
 MARKS = ".,;:!?\"'()[]{}«»“”„|*#$%&"
 
 
@@ -164,10 +166,9 @@ def latent_space(rows: DataFrame, bench: Benchmark, how: Retrieval) -> tuple[np.
     kept = frequency <= max(how.most_common * passages, 5)
     weight = np.where(kept, idf, 0.0)
     rank = min(how.rank, n)
-    items = np.zeros((len(bench.items), n))
-    for row, own in zip(items, bench.items):
-        row[own] = weight[own]
-    items *= 10
+    # Items are passages ten times as heavy, taken in batches.
+    distinct = [np.unique(own) for own in bench.items]
+    batches = [(np.concatenate(distinct[at:at + 256]), np.array([len(x) for x in distinct[at:at + 256]])) for at in range(0, len(distinct), 256)]
     start = np.random.default_rng(how.seed).standard_normal((n, rank))
 
     def power(t: np.ndarray, c: np.ndarray, onto: np.ndarray) -> np.ndarray:
@@ -183,14 +184,14 @@ def latent_space(rows: DataFrame, bench: Benchmark, how: Retrieval) -> tuple[np.
         return out
 
     onto = weight[:, None] * start
-    basis, _ = np.linalg.qr(_summed(rows, n, (n, rank), lambda t, c: power(t, c, onto)) + items.T @ (items @ start))
+    basis, _ = np.linalg.qr(_summed(rows, n, (n, rank), lambda t, c: power(t, c, onto)) + 100 * sum(power(t, c, onto) for t, c in batches))
     turned = weight[:, None] * basis
 
     def gram(t: np.ndarray, c: np.ndarray) -> np.ndarray:
         y = _project(*_rare(t, c, kept), turned)
         return y.T @ y
 
-    sizes, turn = np.linalg.eigh(_summed(rows, n, (rank, rank), gram) + (items @ basis).T @ (items @ basis))
+    sizes, turn = np.linalg.eigh(_summed(rows, n, (rank, rank), gram) + 100 * sum(gram(t, c) for t, c in batches))
     return weight, basis @ turn[:, sizes > 1e-9 * sizes.max()]
 
 
@@ -283,7 +284,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, how: Retrieval =
     weight, space = latent_space(rows, bench, how)
     close = candidates(rows, bench, weight, space, how).groupBy("doc_id").agg(
         F.collect_list(F.struct("passage", "item", "cosine")).alias("close")).checkpoint()
-    found = join_bounded(docs.select("doc_id", "text"), close, ["doc_id"], "inner", MOST_BROADCAST)
+    n_close = close.agg(F.sum(F.size("close"))).first()[0] or 0
+    found = docs.select("doc_id", "text").join(F.broadcast(close) if n_close <= MOST_CANDIDATES else close, "doc_id")
     rarity, size = np.maximum(weight, 0.1), how.passage_words
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("overlap", pa.float64()), ("cosine", pa.float64())])
 
@@ -306,5 +308,6 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, how: Retrieval =
 
 
 def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(find_benchmark_text(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item. Texts stay where they are unless very many are dropped."""
+    found = find_benchmark_text(docs, benchmark).select("doc_id").distinct().checkpoint()
+    return join_bounded(docs, found, ["doc_id"], "left_anti", MOST_BROADCAST).select(*docs.columns)

@@ -30,6 +30,7 @@ class LineRules:
     noisy_share: float = 0.25  # words that end in a run of marks, such as "word###" or "WORD!!"
     separator_share: float = 0.2  # stand-alone separators, as between menu entries
     notice_words: int = 25  # longer lines are prose, even where they mention a notice or a link
+    notice_share: float = 0.4  # share of a line's characters in notice phrases; with less, the line only mentions them
     least_kept_share: float = 0.6  # words that must remain for the document to be kept
 
 
@@ -38,10 +39,11 @@ def _fails(line: Column, rules: LineRules) -> Column:
     n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1  # words, by blanks
     noisy = F.regexp_count(line, F.lit(r"[#*$%&<>!?|=_~^+]{2,}+(?=[.,;:]?(?:\s|$))"))
     separators = n - 1 - F.length(F.regexp_replace(line, r"(?: [|>»·•/](?= |$))|[^ ]++", ""))
-    short = n <= rules.notice_words
+    short, notices = n <= rules.notice_words, rf"\b(?:{'|'.join(BOILERPLATE)})\b"
+    in_notices = F.length(line) - F.length(F.regexp_replace(F.lower(line), notices, ""))
     return ((line.rlike(r"[#*$%&<>!?|=_~^+]{2}") & (noisy > n * rules.noisy_share))
             | (line.rlike(r" [|>»·•/] ") & (separators > n * rules.separator_share))
-            | (short & (F.lower(line).rlike("|".join(BOILERPLATE))
+            | (short & ((F.lower(line).rlike(notices) & (in_notices >= F.length(line) * rules.notice_share))
                         | (line.rlike(r"https?://|»|(?:\.\.\.|…)\s*$") & ~line.rlike(r"[.!?]\s*$"))))
             )
 

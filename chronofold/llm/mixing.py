@@ -25,6 +25,8 @@ WEIGHT_CYCLE = (1, 2, 3)
 BUCKETS, CHUNK = 4096, 65536
 #: Equal parts of [0, 1) by which slots find their source.
 BINS = 4096
+#: Files of one write sort by name up to this number.
+MOST_STRETCHES = 100_000
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE, most_repeats: int = 3) -> DataFrame:
@@ -147,10 +149,16 @@ def mixed_sizes(docs: DataFrame, block_words: int = 1024) -> DataFrame:
 def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a document appears once for each pass
     over its source that takes it. Where a pass ends inside a document, the text has the words
-    taken, joined by blanks; ``n_chars``, if there, is counted anew."""
+    taken, joined by blanks; ``n_chars``, if there, is counted anew.
+
+    Rows come in the order of the schedule, a document at the first slot that it fills in a
+    pass, so every stretch of the table, and of the files it is written to, holds the sources
+    near their shares. ``spark.sql.shuffle.partitions`` sets how many stretches there are.
+    """
     _, pieces = mix_documents(docs, block_words)
     turns = pieces.groupBy("row_key", "copy", "pass_no").agg(
-        F.min("first_word").alias("_from"), F.sum("words").alias("_words"))
+        F.min("slot").alias("_slot"), F.min("first_word").alias("_from"), F.sum("words").alias("_words")).checkpoint()
+    n_slots = (turns.agg(F.max("_slot")).first()[0] or 0) + 1
     rows = with_row_key(docs, F.xxhash64("text")).withColumnRenamed("copy", "_copy")
     # Not an equality, so that the texts, dealt out by row_key already, are not shuffled again.
     same_copy = (F.col("copy") <= F.col("_copy")) & (F.col("copy") >= F.col("_copy"))
@@ -160,4 +168,7 @@ def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     out = out.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    stretches = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_STRETCHES, n_slots)
+    # Slots are equally long, so equal ranges of them need no sample of the texts.
+    out = out.repartitionById(stretches, F.floor(F.col("_slot") * stretches / n_slots).cast("int"))
+    return out.sortWithinPartitions("_slot", "row_key", "_copy").select(*docs.columns)

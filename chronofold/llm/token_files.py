@@ -19,6 +19,7 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -180,13 +181,17 @@ def read_file(path: str) -> Iterator[tuple[int | None, int, bool, bytes]]:
                 ids, at = np.stack(planes, axis=1).tobytes(), 0
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, as_stored: bool = False) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and write their ids in ascending doc_id order.
 
     Every document ends with ``end_id``; null and empty texts have only that. Rows that share
     a doc_id stay rows of their own, in the order of their texts; null doc_ids come first.
     Returns a row per file: ``path``, ``first_id``, ``file_no`` and ``start``, the number of ids
     in all files before it. Files are ranges of doc_ids, so only this small table is ranked.
+
+    With ``as_stored``, ``docs`` must be read from Parquet files, and their order is kept
+    instead: files by name, then rows by place. No text is shuffled; each unbroken run of
+    rows that a task reads becomes a file of ids.
     """
     ending = np.array([end_id], "<u4").tobytes()
 
@@ -194,27 +199,38 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if tokenizer not in _encoders:
             _encoders[tokenizer] = WordEncoder(tokenizer)
         encoder = _encoders[tokenizer]
-        writer = path = first = None
+        writer = path = first = begun = last = None
         n = 0
+
+        def finish() -> pa.RecordBatch:
+            writer.close()
+            return pa.RecordBatch.from_pydict({"path": [path], "part": [begun[0]], "place": pa.array([begun[1]], pa.int64()),
+                                               "first_id": pa.array([first], pa.int64()), "n_ids": [n]})
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 keys = part["doc_id"].to_pylist()
-                if writer is None:
-                    path, out = files.create(folder, ".ids")
-                    writer, first = PlaneWriter(out), keys[0]
-                for key, ids in zip(keys, encoder.encode(part["text"].to_pylist())):
+                places = zip(part["part"].to_pylist(), part["place"].to_pylist()) if as_stored else repeat(("", TaskContext.get().partitionId()))
+                for key, place, ids in zip(keys, places, encoder.encode(part["text"].to_pylist())):
+                    if writer is None or (as_stored and place != (last[0], last[1] + 1)):
+                        if writer is not None:
+                            yield finish()
+                        path, out = files.create(folder, ".ids")
+                        writer, first, begun, n = PlaneWriter(out), key, place, 0
                     writer.add(key, ids + ending)
                     n += len(ids) // 4 + 1
+                    last = place
         if writer is not None:
-            writer.close()
-            yield pa.RecordBatch.from_pydict({"path": [path], "part": pa.array([TaskContext.get().partitionId()], pa.int64()),
-                                              "first_id": pa.array([first], pa.int64()), "n_ids": [n]})
-
-    ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
-        F.col("doc_id").asc_nulls_first(), "text")
-    written = ordered.mapInArrow(write, "path string, part long, first_id long, n_ids long").checkpoint()
-    order = Window.orderBy("part")
+            yield finish()
+
+    if as_stored:
+        ordered = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("place"))
+    else:
+        ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
+            F.col("doc_id").asc_nulls_first(), "text")
+    written = ordered.mapInArrow(write, "path string, part string, place long, first_id long, n_ids long").checkpoint()
+    order = Window.orderBy("part", "place")
     return written.select("path", "first_id", F.row_number().over(order).alias("file_no"),
                           (F.sum("n_ids").over(order) - F.col("n_ids")).alias("start"))
 

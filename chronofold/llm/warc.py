@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofold.llm import files
@@ -44,16 +44,26 @@ def write_captures(captures: DataFrame, folder: str, date: str) -> DataFrame:
     """Write ``captures`` (``capture_id`` long, ``url``, ``body`` string) and return the archives' paths.
 
     Of captures with equal payloads of at least ``LEAST_SHARED_BYTES``, the one with the
-    greatest ``capture_id`` holds the payload. Null bodies are empty payloads, null urls
-    empty addresses. Each task writes archives of its own rows; payloads are not shuffled
-    unless there are very many different repeated ones.
+    greatest ``capture_id`` holds the payload; where rows repeat both, one of them does. Null
+    bodies are empty payloads, null urls empty addresses; captures without an id are written
+    too, and hold a shared payload only if no other capture does. Each task writes archives
+    of its own rows; only payloads of repeated rows are shuffled, or all where there are very
+    many different repeated ones.
     """
     own = captures.select("capture_id", "url", F.encode(F.coalesce("body", F.lit("")), "UTF-8").alias("payload"))
-    own = own.withColumn("digest", F.sha1("payload"))
-    shared = own.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
-        F.max("capture_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    own = own.withColumn("digest", F.sha1("payload")).withColumn("key", F.coalesce(F.col("capture_id").cast("string"), F.lit("none")))
+    counts = own.groupBy("digest", "key").agg(F.max("capture_id").alias("id"), F.count("*").alias("n"),
+                                              F.max(F.octet_length("payload")).alias("bytes")).checkpoint()
+    shared = counts.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
+        F.coalesce(F.max("id").cast("string"), F.lit("none")).alias("holder"), F.sum("n").alias("n")).where("n > 1").drop("n").checkpoint()
+    again = counts.where("n > 1").select("digest", "key", F.lit(True).alias("again")).checkpoint()
+    own = own.withColumn("copy", F.lit(0))
+    if not again.isEmpty():
+        marked = join_bounded(own, again, ["digest", "key"], "left", MOST_BROADCAST)
+        number = F.row_number().over(Window.partitionBy("digest", "key").orderBy("url")) - 1
+        own = marked.where("again is null").unionByName(marked.where("again").withColumn("copy", number)).drop("again")
     own = join_bounded(own, shared, ["digest"], "left", MOST_BROADCAST)
-    own = own.withColumn("holder", F.when(F.col("holder") != F.col("capture_id"), F.col("holder")))
+    own = own.withColumn("holder", F.when((F.col("holder") != F.col("key")) | (F.col("copy") > 0), F.col("holder")))
     own = own.withColumn("size", F.octet_length("payload").cast("long")).withColumn(
         "payload", F.when(F.col("holder").isNull(), F.col("payload")))
 
@@ -73,27 +83,28 @@ def write_captures(captures: DataFrame, folder: str, date: str) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    return own.select("capture_id", "url", "payload", "digest", "size", "holder").mapInArrow(write, "path string").checkpoint()
+    return own.select("key", "copy", "url", "payload", "digest", "size", "holder").mapInArrow(write, "path string").checkpoint()
 
 
 def _capture(row: dict, date: str) -> Iterator[bytes]:
-    key, uri = row["capture_id"], " ".join((row["url"] or "").split())
+    uri, key = " ".join((row["url"] or "").split()), row["key"]
+    capture = f"urn:capture:{key}:{row['digest']}:{row['copy']}"
     parts = urlsplit(uri) if uri.startswith(("http://", "https://")) and "[" not in uri else None
-    response, digest = f"urn:capture:{key}:response", f"WARC-Payload-Digest: sha1:{row['digest']}"
+    response, digest = f"{capture}:response", f"WARC-Payload-Digest: sha1:{row['digest']}"
     together = f"WARC-Concurrent-To: <{response}>"
     asked = f"GET {(parts.path or '/') + ('?' + parts.query if parts.query else '') if parts else '/'} HTTP/1.1\r\n" \
             f"Host: {parts.netloc if parts else ''}\r\n\r\n"
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['size']}\r\n\r\n".encode()
     http = "application/http; msgtype="
-    yield _member("request", f"urn:capture:{key}:request", uri, date, http + "request",
+    yield _member("request", f"{capture}:request", uri, date, http + "request",
                   asked.encode("utf-8", "surrogatepass"), together)
     if row["holder"] is None:
         yield _member("response", response, uri, date, http + "response", answer + row["payload"], digest)
     else:
         yield _member("revisit", response, uri, date, http + "response", answer, digest,
-                      f"WARC-Refers-To: <urn:capture:{row['holder']}:response>",
+                      f"WARC-Refers-To: <urn:capture:{row['holder']}:{row['digest']}:0:response>",
                       "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
-    yield _member("metadata", f"urn:capture:{key}:metadata", uri, date, "application/warc-fields",
+    yield _member("metadata", f"{capture}:metadata", uri, date, "application/warc-fields",
                   f"capture-id: {key}\r\n".encode(), together)
 
 
@@ -176,12 +187,15 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
 
 
 def captured_pages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``) in ``folder`` and list them from the archives."""
+    """Archive ``pages`` (``page_id``, ``url``, ``html``) in ``folder`` and list them from the archives.
+
+    Every row comes back, also rows that repeat and rows without a page_id.
+    """
     paths = write_captures(pages.select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("body")), folder, date)
     found = assemble_transactions(read_records(paths, payloads=False))
     answer = F.col("response")
     return found.select(
-        F.col("metadata.fields")["capture-id"].cast("long").alias("page_id"), answer["payload_bytes"].alias("payload_bytes"),
+        F.col("metadata.fields")["capture-id"].try_cast("long").alias("page_id"), answer["payload_bytes"].alias("payload_bytes"),
         answer["payload_digest"].alias("payload_digest"), answer["record_type"].alias("record_type"),
         F.regexp_extract(answer["refers_to"], r"^urn:capture:(-?\d+):", 1).try_cast("long").alias("refers_to"),
         answer["target_uri"].alias("url"))

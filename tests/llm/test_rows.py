@@ -167,6 +167,24 @@ def test_archives_return_every_capture(spark, scratch):
         (1, "revisit", 2), (2, "response", None), (3, "response", None)]
 
 
+def test_archives_keep_rows_that_repeat_and_rows_without_an_id(spark, scratch):
+    big, other = "<p>" + "x" * 1200, "<p>" + "y" * 1200
+    pages = [(1, "a", big), (1, "b", big), (1, "c", other), (2, "d", "s"), (2, "d", "s"), (None, "e", big), (None, "f", None), (None, "f", other * 2)]
+    table = spark.createDataFrame([(*p, "own") for p in pages], "page_id long, url string, html string, digest string")
+    rows = warc.captured_pages(table, f"file://{scratch}").collect()
+    assert sorted((str(r.page_id), r.url, r.payload_bytes) for r in rows) == sorted((str(i), u, len(h or "")) for i, u, h in pages)
+    shared = [r for r in rows if r.payload_digest == hashlib.sha1(big.encode()).hexdigest()]
+    assert sorted((r.record_type, r.refers_to) for r in shared if r.record_type == "revisit") == [("revisit", 1)] * 2
+    assert sum(r.record_type == "response" for r in rows) == 6
+    assert warc.captured_pages(table.limit(0), f"file://{scratch}/none").count() == 0
+
+
+def test_lines_that_only_mention_a_notice_stay(spark):
+    lines = ["She read more novels than her brother.", "Click here to read more", "All rights reserved.", "The thread moreover broke."]
+    got = line_cleaning.clean_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert got.clean_text == "\n".join([lines[0], lines[3]])
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_files_round_trip(spark, docs, scratch, monkeypatch):
     from tokenizers import Tokenizer
