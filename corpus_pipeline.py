@@ -29,13 +29,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sources mixed by weight; documents of scarce sources appear up to three times."""
+    """The sources mixed by weight, in the order of the mix; documents of scarce sources appear up to three times."""
     return mixing.mixed_texts(docs, block_words=256)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of the mix, described document by document."""
-    written = token_files.write_token_files(docs, jobs.tokenizer_file(), fresh_folder(spark, "tokens"))
+    """Token files of the mix, in its order, described document by document."""
+    written = token_files.write_token_files(docs, jobs.tokenizer_file(), fresh_folder(spark, "tokens"), as_stored=True)
     return token_files.read_documents(written)
 
 
