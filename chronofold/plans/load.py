@@ -23,6 +23,7 @@ from chronofold.operators.facts import assemble_candidates
 from chronofold.operators.quality import BLOCKING_CHECKS, GateThresholds, QualityGateFailed, quality_gate
 from chronofold.operators.state import affected_by_item, affected_keys, fold_state, ingestion_days, state_as_of
 from chronofold.operators.versions import (
+    BROADCAST_KEYS,
     backfill_versions,
     complete_versions,
     latest_versions,
@@ -31,6 +32,7 @@ from chronofold.operators.versions import (
     touched_since,
 )
 from chronofold.sources.tables import (
+    COMPRESSION,
     Snapshot,
     as_date,
     changes_outweigh_copy,
@@ -494,15 +496,15 @@ def replay_from_day(spark: SparkSession, feeds: Feeds, wh: Warehouse, start: Dat
     s = as_date(start)
     stored = history if history is not None else _stored(spark, wh)
     touched = touched_since(feeds.purchases, feeds.items, feeds.extras, s, wh.item_key).persist(StorageLevel.MEMORY_AND_DISK)
+    _retire_version_state(spark, wh, s)
     try:
-        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s, touched, wh.item_key)
-        staging = _staging_folder(wh, f"replay-{s.isoformat()}")
-        staged = _stage(spark, rows, staging)
+        rows = replay_versions(feeds.purchases, feeds.items, feeds.extras, stored, s, touched, wh.item_key, complete=False,
+                               few=touched.count() <= BROADCAST_KEYS)
+        # Only days before ``start`` are read and only later ones replaced, once all are written,
+        # so no staging copy is needed.
+        n, _ = write_history_days(spark, rows, wh.history, s, wh.fmt, complete_versions)
     finally:
         touched.unpersist()
-    _retire_version_state(spark, wh, s)
-    n, _ = write_history_days(spark, staged, wh.history, s, wh.fmt)
-    remove_own_folder(spark, staging)
     discard_snapshots_from(spark, wh.states, STATE_NAMES, s)
     return _stored(spark, wh).where(F.col("transaction_date") >= F.lit(s)), n
 
@@ -515,9 +517,9 @@ def _staging_folder(wh: Warehouse, label: str) -> str:
 def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a staging folder made by this run and read them back.
 
-    Replays read the history they are about to overwrite, so the new rows are
+    A catch-up gates the rows before it stores them, so they are
     materialised first; this also cuts the lineage, so a lost executor does not
     recompute the whole plan. The caller removes the folder once it is copied.
     """
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return scan_table(spark, path, HISTORY_SCHEMA)
