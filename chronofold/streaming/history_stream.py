@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from chronofold.operators.closing import gmv_daily_changes
 from chronofold.plans.load import Feeds, Warehouse, land_change_feeds, refresh_feed_states, replay_from_day, state_specs
 from chronofold.sources.tables import (
+    COMPRESSION,
     fresh_folder,
     list_dirs,
     mark_days,
@@ -159,8 +160,9 @@ class HistoryStream:
         batch = batch.persist()
         for spec in GMV_FEEDS:
             rows = batch.where(F.col("_feed") == spec.name).select(*spec.columns)
-            (rows.hint("rebalance", spec.day).write.mode("overwrite").partitionBy(spec.day)
-             .parquet(f"{self.bronze}/{spec.name}/batch={batch_id}"))
+            # Landed files hold one day each, so the rows need no dealing out by day again.
+            (rows.write.mode("overwrite").partitionBy(spec.day)
+             .parquet(f"{self.bronze}/{spec.name}/batch={batch_id}", compression=COMPRESSION))
         batch_days = sorted(r[0] for r in batch.select("transaction_date").distinct().collect() if r[0] is not None)
         batch.unpersist()
         # Marked only after the bronze write, so a crash here re-runs the batch.
