@@ -30,11 +30,12 @@ def gmv_ledger(history: DataFrame) -> DataFrame:
     takes away, with the ``known_on`` day and the ``version_type``. Versions without a GMV date lie nowhere."""
     before = Window.partitionBy("purchase_id").orderBy("version_number")
     place = F.struct("gmv_date", "subsidiary", F.col("gmv_amount").cast(SUM).alias("amount"), F.lit(1).alias("purchases"))
-    left = F.lag(place).over(before)
+    # Looked up column by column: a struct would be made, and moved, beside the columns it is made of.
+    left = {c: F.lag(c).over(before) for c in ("gmv_date", "subsidiary", "gmv_amount")}
     moves = history.select(
         "version_type", F.col("transaction_date").alias("known_on"),
         F.array(place, F.struct(left["gmv_date"].alias("gmv_date"), left["subsidiary"].alias("subsidiary"),
-                                (-left["amount"]).cast(SUM).alias("amount"), F.lit(-1).alias("purchases"))).alias("moves"))
+                                (-left["gmv_amount"].cast(SUM)).cast(SUM).alias("amount"), F.lit(-1).alias("purchases"))).alias("moves"))
     return moves.select("version_type", "known_on", F.inline("moves")).where("gmv_date is not null")
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.operators.closing import gmv_daily_changes
+from chronofold.operators.versions import BROADCAST_KEYS
 from chronofold.plans.load import Feeds, Warehouse, land_change_feeds, refresh_feed_states, replay_from_day, state_specs
 from chronofold.sources.tables import (
     COMPRESSION,
@@ -111,23 +112,25 @@ class HistoryStream:
     def _load_range(self, start: dt.date, end: dt.date, known_days: list[dt.date]) -> None:
         """Load every ingestion day in ``[start, end]`` as one replay from ``start``."""
         feeds = self._feeds_for(start, end)
-        replay_from_day(self.spark, feeds, self.wh, start)
+        versions = replay_from_day(self.spark, feeds, self.wh, start)[1]
         done = [d for d in known_days if start <= d <= end]
         if self.keep_daily:
-            self._refresh_daily(done)
+            self._refresh_daily(done, few=versions <= BROADCAST_KEYS)
         # The replay retired the states from ``start`` on; those left are the ones read above.
         publish_snapshots(self.spark, self.wh.states, refresh_feed_states(self.spark, feeds, self.wh, end)[0])
         self._mark(done)
 
-    def _refresh_daily(self, days: list[dt.date]) -> None:
+    def _refresh_daily(self, days: list[dt.date], few: bool = False) -> None:
         """Store what each of ``days`` changed in the daily GMV, in place of what was stored for it.
-        Only the purchases that those days touched are read. A day without changes gets a row of
-        nothing, so that what an earlier load stored for it goes too."""
+        Only the versions of purchases that those days touched are compared. Where these are ``few``,
+        they are sent to the stored history, so that a day's load does not move all of it. A day
+        without changes gets a row of nothing, so that what an earlier load stored for it goes too."""
         history = read_history(self.spark, self.wh.history, fmt=self.wh.fmt)
         first, last = min(days), max(days)
         loaded = history.where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+        touched = loaded.select("purchase_id").distinct()
         scoped = history.where(F.col("transaction_date") <= F.lit(last)).join(
-            loaded.select("purchase_id").distinct(), "purchase_id", "left_semi")
+            F.broadcast(touched) if few else touched, "purchase_id", "left_semi")
         changes = gmv_daily_changes(scoped).where(F.col("known_on") >= F.lit(first))
         empty = self.spark.createDataFrame([(None, None, None, 0, d) for d in days], CHANGES_SCHEMA)
         (changes.select(*CHANGES_SCHEMA.fieldNames()).unionByName(empty).hint("rebalance", "known_on")
